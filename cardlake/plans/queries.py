@@ -110,10 +110,6 @@ def stars_all_repositories(spark, root):
     return ar.stars_all_repositories(t.accounts, t.repositories)
 
 
-def card_law_violations(spark, root):
-    return cd.card_law_violations(activity_cards_frame(spark, root))
-
-
 def inactive_accounts(spark, root):
     t = _t(spark, root)
     return ar.inactive_accounts(t.accounts, t.contribution_log, START, END)
@@ -276,3 +272,107 @@ def archive_activity_reconcile(spark, root):
 
 def sample_attempts_for_audit(spark, root):
     return rr.sample_attempts_for_audit(classified_frame(spark, root), D.AUDIT_FRACTION, D.AUDIT_SEED)
+
+
+# ---- jobs that land tables and files ----------------------------------------------------
+
+from cardlake.functions.svg import render_cards as _render_cards  # noqa: E402
+from cardlake.plans import jobs as J  # noqa: E402
+from cardlake.session import job_folder  # noqa: E402
+
+
+def activity_cards(spark, root):
+    t = _t(spark, root)
+    table = job_folder(spark, "activity_cards")
+    return J.write_activity_cards(t.accounts, t.repositories, t.contribution_log, START, END, table)
+
+
+def period_cards(spark, root):
+    t = _t(spark, root)
+    return J.write_period_cards(t.report_periods, t.accounts, t.repositories, t.contribution_log,
+                                job_folder(spark, "period_cards"))
+
+
+def card_law_violations(spark, root):
+    """Law check of the written activity cards; raises when a card breaks a law."""
+    return J.check_card_laws(activity_cards(spark, root))
+
+
+def archive_cards(spark, root):
+    return J.write_latest_cards(classified_frame(spark, root), job_folder(spark, "archive_cards"))
+
+
+def ingest_contributions(spark, root):
+    base = job_folder(spark, "ingest_contributions")
+    return J.ingest_contributions(_t(spark, root).contribution_log, f"{base}/clean", f"{base}/quarantine")
+
+
+def ingest_responses(spark, root):
+    base = job_folder(spark, "ingest_responses")
+    return J.ingest_responses(_t(spark, root).api_responses, f"{base}/responses", f"{base}/quarantine")
+
+
+def clean_cohort_members(spark, root):
+    t = _t(spark, root)
+    base = job_folder(spark, "clean_cohort_members")
+    return J.clean_cohort_members(t.cohort_members, t.accounts, f"{base}/members", f"{base}/rejects")
+
+
+def ingest_repositories(spark, root):
+    t = _t(spark, root)
+    base = job_folder(spark, "ingest_repositories")
+    return J.ingest_repositories(t.accounts, t.repositories, f"{base}/accounts", f"{base}/repositories")
+
+
+def upsert_daily_cards(spark, root):
+    """Merge the archive day by day: the first half of the run dates in one merge, then
+    the rest, then the last day again (a rerun), into one keyed cards table."""
+    classified_df = classified_frame(spark, root)
+    dates = [r["run_date"] for r in classified_df.select("run_date").distinct().orderBy("run_date").collect()]
+    base = job_folder(spark, "upsert_daily_cards")
+    half = len(dates) // 2
+    table = None
+    for chunk in (dates[:half], dates[half:], dates[-1:]):
+        if chunk:
+            table = J.upsert_daily_cards(classified_df, chunk, f"{base}/cards", f"{base}/merged_dates")
+    return table
+
+
+MERGE_CUTOFF = "2025-10-01T00:00:00"
+
+
+def merge_contribution_increments(spark, root):
+    """Period cards stored from deliveries landed before the cutoff, then the remaining
+    deliveries merged in (twice, to exercise idempotence)."""
+    from cardlake.functions.time import instant
+
+    t = _t(spark, root)
+    log = t.contribution_log
+    before = log.filter(F.col("ingested_at") < instant(MERGE_CUTOFF))
+    increment = log.filter(F.col("ingested_at") >= instant(MERGE_CUTOFF))
+    table = f"{job_folder(spark, 'merge_contribution_increments')}/period_cards"
+    J.write_period_cards_table(t.report_periods, t.accounts, t.repositories, before, table)
+    for _ in range(2):
+        merged = J.merge_contribution_increment(t.report_periods, t.accounts, t.repositories, before, increment, table)
+    return merged.select("period_id", "account_id", "login", *cd.METRICS)
+
+
+def period_card_corrections(spark, root):
+    t = _t(spark, root)
+    return J.period_card_corrections(t.report_periods, t.accounts, t.contribution_log)
+
+
+def render_cards(spark, root):
+    return _render_cards(activity_cards_frame(spark, root), D.PERIOD_LABEL)
+
+
+def publish_card_files(spark, root):
+    base = job_folder(spark, "publish_card_files")
+    cards = archive_cards(spark, root)
+    return J.publish_card_files(cards, f"{base}/files", f"{base}/manifest", D.PERIOD_LABEL, D.CARD_FILE_NAME)
+
+
+def publish_period_card_files(spark, root):
+    base = job_folder(spark, "publish_period_card_files")
+    cards = period_cards(spark, root)
+    return J.publish_period_card_files(cards, f"{base}/files", f"{base}/manifest", D.CARD_FILE_NAME)

@@ -1,0 +1,81 @@
+"""Keyed Parquet tables updated by merge.
+
+A keyed table is a Parquet dataset partitioned by a hash bucket of its key (and any
+further partition columns).  A merge reads only the partitions the updates touch, resolves
+old and new rows per key with an aggregate, checkpoints the result to cut the lineage
+back to the files about to be replaced, and overwrites just those partitions (dynamic
+partition overwrite).  Because the resolution is a per-key choice that ignores arrival
+order (e.g. the row with the latest date wins), merging the same updates twice, or days
+out of order, leaves the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cardlake.session import checkpoint_root, exists
+
+BUCKET = "bucket"
+INCOMING = "_incoming"
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def read_keyed(spark, path: str) -> DataFrame | None:
+    if not exists(path):
+        return None
+    return spark.read.parquet(path)
+
+
+def merge_into(
+    path: str,
+    updates: DataFrame,
+    keys: Sequence[str],
+    resolve: Callable[[DataFrame], DataFrame],
+    partition_cols: Sequence[str] = (),
+    buckets: int = 16,
+) -> DataFrame:
+    """Merge ``updates`` into the keyed table at ``path`` and return the table.
+
+    ``resolve`` maps the union of old and new rows (same columns as ``updates``) to one
+    row per key.  Only partitions holding an updated key are rewritten.
+    """
+    spark = updates.sparkSession
+    parts = [*partition_cols, BUCKET]
+    staged = updates.withColumn(BUCKET, bucket_of(keys, buckets))
+    current = read_keyed(spark, path)
+    incoming = staged.withColumn(INCOMING, F.lit(1))
+    if current is None:
+        union = incoming
+    else:
+        touched = staged.select(*parts).distinct()
+        # Every row of a touched partition is carried over, updated or not.
+        old = current.join(touched, list(parts), "left_semi").select(*staged.columns).withColumn(INCOMING, F.lit(0))
+        union = old.unionByName(incoming)
+    merged = resolve(union.drop(BUCKET)).drop(INCOMING).withColumn(BUCKET, bucket_of(keys, buckets))
+    checkpoint_root(spark)
+    merged = merged.checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts)
+        .parquet(path)
+    )
+    return spark.read.parquet(path)
+
+
+def latest_by(order: Sequence[str], keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Resolution keeping, per key, the row with the greatest ``order`` columns; on a tie
+    an incoming row replaces a stored one."""
+
+    def resolve(df: DataFrame) -> DataFrame:
+        values = [c for c in df.columns if c not in keys]
+        best = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order, INCOMING)).alias("_row"))
+        return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+    return resolve
