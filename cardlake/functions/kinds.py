@@ -34,19 +34,14 @@ def canonical_kind(kind: Column) -> Column:
 
 def kind_code(kind: Column) -> Column:
     """1..6 for the canonical kinds in CANONICAL_KINDS order, 0 for anything else."""
-    norm = normalized_kind(kind)
-    expr = F.lit(0)
-    for code, name in reversed(list(enumerate(CANONICAL_KINDS, start=1))):
-        expr = F.when(norm == name, F.lit(code)).otherwise(expr)
-    return expr.cast("tinyint")
+    position = F.array_position(F.array(*[F.lit(k) for k in CANONICAL_KINDS]), normalized_kind(kind))
+    return F.coalesce(position, F.lit(0)).cast("tinyint")
 
 
 def kind_name(code: Column) -> Column:
     """Inverse of kind_code; code 0 becomes OTHER."""
-    expr = F.lit(OTHER)
-    for c, name in enumerate(CANONICAL_KINDS, start=1):
-        expr = F.when(code == c, F.lit(name)).otherwise(expr)
-    return expr
+    names = F.array(*[F.lit(k) for k in CANONICAL_KINDS])
+    return F.when(code.between(1, len(CANONICAL_KINDS)), F.element_at(names, code.cast("int"))).otherwise(F.lit(OTHER))
 
 
 def code_of(name: str) -> int:

@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# White space trimmed from typed text: space, tab, line feed, carriage return, vertical tab,
+# form feed and no-break space.
+WHITE_SPACE = " \t\n\r\u000b\f\u00a0"
+
+
 def trim_ws(col: Column) -> Column:
-    """Trim leading and trailing white space of any kind (spaces, tabs, new lines)."""
-    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+    """Trim leading and trailing white space (spaces, tabs, new lines)."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def fold(col: Column) -> Column:

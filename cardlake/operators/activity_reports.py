@@ -136,7 +136,7 @@ def cohort_leaderboard(cohort_members, accounts, log, start, end, k: int = 10) -
 
 def cohort_period_totals(cohort_members, accounts, log, report_periods) -> DataFrame:
     """Per cohort and report period: members, active members and summed metrics."""
-    from cardlake.operators.common import bounded_broadcast
+    from cardlake.operators.common import bounded_broadcast, with_periods
 
     members = cohort_membership(cohort_members, accounts)
     periods = bounded_broadcast(report_periods.select("period_id", "label", "start_at", "end_at"))
@@ -147,9 +147,11 @@ def cohort_period_totals(cohort_members, accounts, log, report_periods) -> DataF
         .agg(commits_metric(), prs_metric(), issues_metric(), F.count(F.lit(1)).alias("total_contributions"))
         .withColumnRenamed("user_id", "account_id")
     )
-    grid = members.crossJoin(periods.select("period_id", "label"))
+    grid = with_periods(members, report_periods)
     joined = grid.join(per_user, ["period_id", "account_id"], "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0))
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0))
+
     return joined.groupBy("cohort", "period_id", "label").agg(
         F.count(F.lit(1)).alias("members"),
         F.count_if(z("total_contributions") > 0).alias("active_members"),
@@ -193,32 +195,38 @@ def late_arrival_profile(log: DataFrame) -> DataFrame:
 
 
 def delivery_quality_report(log: DataFrame, accounts: DataFrame, repositories: DataFrame) -> DataFrame:
-    """One row counting copies, redeliveries, bad kinds, missing times and dangling ids."""
+    """One row counting copies, redeliveries, bad kinds, missing times and dangling ids.
+
+    Row flags are computed once per delivery, reduced per contribution_id (where copies
+    and redeliveries are visible) and then summed into the single report row.
+    """
     norm = normalized_kind(F.col("kind"))
-    valid = norm.isin(*CANONICAL_KINDS)
+    valid = F.coalesce(norm.isin(*CANONICAL_KINDS), F.lit(False))
     flagged = (
         log.join(accounts.select(F.col("account_id").alias("user_id"), F.lit(True).alias("has_user")), "user_id", "left")
         .join(repositories.select("repo_id", F.lit(True).alias("has_repo")), "repo_id", "left")
     )
-    row_counts = flagged.agg(
+    row = F.struct(*[F.col(c) for c in log.columns])
+    per_id = flagged.groupBy("contribution_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(~F.coalesce(valid, F.lit(False))).alias("bad_kind"),
-        F.count_if(F.coalesce(valid, F.lit(False)) & ~F.col("kind").isin(*CANONICAL_KINDS)).alias("dirty_kind"),
+        F.count_distinct(row).alias("distinct_rows"),
+        F.count_distinct("ingested_at").alias("n_ingest"),
+        F.count_if(~valid).alias("bad_kind"),
+        F.count_if(valid & ~F.coalesce(F.col("kind").isin(*CANONICAL_KINDS), F.lit(False))).alias("dirty_kind"),
         F.count_if(F.col("occurred_at").isNull()).alias("null_occurred"),
         F.count_if(F.col("has_user").isNull()).alias("unknown_user"),
         F.count_if(F.col("repo_id").isNotNull() & F.col("has_repo").isNull()).alias("unknown_repo"),
         F.count_if(F.col("repo_id").isNull()).alias("null_repo"),
     )
-    distinct_rows = log.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    ids = (
-        log.groupBy("contribution_id")
-        .agg(F.count_distinct("ingested_at").alias("n_ingest"))
-        .agg(F.count(F.lit(1)).alias("ids"), F.count_if(F.col("n_ingest") > 1).alias("redelivered_ids"))
-    )
-    report = row_counts.crossJoin(distinct_rows).crossJoin(ids)
-    return report.select(
-        "rows", "ids", (F.col("rows") - F.col("distinct_rows")).alias("exact_copies"), "redelivered_ids",
-        "bad_kind", "dirty_kind", "null_occurred", "unknown_user", "unknown_repo", "null_repo",
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+
+    return per_id.agg(
+        total("rows"),
+        F.count(F.lit(1)).alias("ids"),
+        F.coalesce(F.sum(F.col("rows") - F.col("distinct_rows")), F.lit(0)).cast("bigint").alias("exact_copies"),
+        F.count_if(F.col("n_ingest") > 1).alias("redelivered_ids"),
+        *[total(c) for c in ("bad_kind", "dirty_kind", "null_occurred", "unknown_user", "unknown_repo", "null_repo")],
     )
 
 
@@ -400,3 +408,57 @@ def activity_spikes(log: DataFrame, min_count: int = 10, sigmas: float = 4.0, lo
                 F.when(F.col("var_num") > 0, (F.col("contributions") - F.col("baseline_mean")) / F.col("sd"))
                 .cast("double").alias("z"))
     )
+
+
+SESSION_GAP_MINUTES = 30
+
+
+def activity_sessions(log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Per user, working sessions: runs of contributions with gaps under ``gap_minutes``.
+
+    Ordering a hot user's whole history in one task is avoided: the previous
+    contribution is found inside (user, UTC day) partitions, and only for the first
+    contribution of a day does it come from the user's previous active day, through a
+    window over per-day summary rows (at most one per calendar day).  Session starts are
+    carried the same way, then one aggregate keyed by (user, session start) summarises
+    each session.
+    """
+    gap = gap_minutes * 60 * MICROS_PER_SECOND
+    events = counted_contributions(log).select(
+        "user_id", "repo_id", kind_name(F.col("kind_code")).alias("kind"),
+        F.unix_micros("occurred_at").alias("t"), utc_day(F.col("occurred_at")).alias("day"),
+    )
+    in_day = Window.partitionBy("user_id", "day").orderBy("t")
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    day_rows = events.groupBy("user_id", "day").agg(F.max("t").alias("last_t"))
+    prev_day_last = day_rows.select("user_id", "day", F.lag("last_t").over(by_day).alias("prev_last"))
+    flagged = (
+        events.withColumn("prev_t", F.lag("t").over(in_day))
+        .join(prev_day_last, ["user_id", "day"])
+        .withColumn("prev", F.coalesce(F.col("prev_t"), F.col("prev_last")))
+        .withColumn("starts", F.col("prev").isNull() | (F.col("t") - F.col("prev") >= gap))
+        .withColumn("start_here", F.when(F.col("starts"), F.col("t")))
+        .withColumn("start_in_day", F.max("start_here").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    day_start_max = flagged.groupBy("user_id", "day").agg(F.max("start_here").alias("day_last_start"))
+    carried = day_start_max.select(
+        "user_id", "day",
+        F.max("day_last_start").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("carried_start"),
+    )
+    sessions = (
+        flagged.join(carried, ["user_id", "day"])
+        .withColumn("session", F.coalesce(F.col("start_in_day"), F.col("carried_start")))
+        .groupBy("user_id", "session")
+        .agg(
+            F.max("t").alias("last_t"),
+            F.count(F.lit(1)).alias("contributions"),
+            F.count_distinct("repo_id").alias("repositories"),
+            F.array_sort(F.collect_set("kind")).alias("kinds"),
+        )
+    )
+    return sessions.select(
+        "user_id",
+        F.timestamp_micros("session").alias("session_start"),
+        F.timestamp_micros(F.col("last_t") + gap).alias("session_end"),
+        "contributions", "repositories", "kinds",
+    )

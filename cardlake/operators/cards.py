@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cardlake.functions.kinds import CONTRIBUTED_KINDS, ISSUE_CODE, PR_CODE, COMMIT_CODE, code_of
-from cardlake.operators.common import bounded_broadcast
+from cardlake.operators.common import bounded_broadcast, with_periods
 from cardlake.operators.contributions import counted_contributions
 
 METRICS = ("total_stars", "total_commits", "total_prs", "total_issues", "contributed_to", "total_contributions")
@@ -176,7 +176,7 @@ def period_cards(report_periods, accounts, repositories, log, repo_limit=DEFAULT
     )
     stars = total_stars(repositories, repo_limit).withColumnRenamed("owner_id", "account_id")
     base = accounts.select("account_id", "login").join(stars, "account_id", "left")
-    grid = base.crossJoin(periods.select("period_id", "label"))
+    grid = with_periods(base, report_periods)
     cards = grid.join(
         activity.withColumnRenamed("user_id", "account_id"), ["period_id", "account_id"], "left"
     )

@@ -17,7 +17,10 @@ from cardlake.operators import cards as cd
 from cardlake.operators import contributions as ct
 from cardlake.operators import responses as rs
 from cardlake.operators import responses_reports as rr
+from cardlake.functions.svg import render_cards as _render_cards
 from cardlake.plans import defaults as D
+from cardlake.plans import jobs as J
+from cardlake.session import job_folder
 from cardlake.sources.tables import Tables
 
 START, END = D.PERIOD_START, D.PERIOD_END
@@ -276,9 +279,6 @@ def sample_attempts_for_audit(spark, root):
 
 # ---- jobs that land tables and files ----------------------------------------------------
 
-from cardlake.functions.svg import render_cards as _render_cards  # noqa: E402
-from cardlake.plans import jobs as J  # noqa: E402
-from cardlake.session import job_folder  # noqa: E402
 
 
 def activity_cards(spark, root):
@@ -376,3 +376,74 @@ def publish_period_card_files(spark, root):
     base = job_folder(spark, "publish_period_card_files")
     cards = period_cards(spark, root)
     return J.publish_period_card_files(cards, f"{base}/files", f"{base}/manifest", D.CARD_FILE_NAME)
+
+
+# ---- sessions, approximate counts, graphs and models ------------------------------------
+
+def activity_sessions(spark, root):
+    return ar.activity_sessions(_t(spark, root).contribution_log)
+
+
+def approx_repo_contributors(spark, root):
+    from cardlake.operators import approx
+
+    return approx.approx_repo_contributors(_t(spark, root).contribution_log)
+
+
+def approx_contributed_to(spark, root):
+    from cardlake.operators import approx
+
+    return approx.approx_contributed_to(_t(spark, root).contribution_log, START, END)
+
+
+def approx_contribution_quantiles(spark, root):
+    from cardlake.operators import approx
+
+    t = _t(spark, root)
+    return approx.approx_contribution_quantiles(t.accounts, t.contribution_log, START, END)
+
+
+def heavy_hitter_repositories(spark, root):
+    from cardlake.operators import approx
+
+    return approx.heavy_hitter_repositories(_t(spark, root).contribution_log)
+
+
+def approx_daily_active_users(spark, root):
+    from cardlake.operators import approx
+
+    return approx.approx_daily_active_users(_t(spark, root).contribution_log)
+
+
+def collaborator_components(spark, root):
+    from cardlake.operators import graph
+
+    t = _t(spark, root)
+    return graph.collaborator_components(t.contribution_log, t.accounts)
+
+
+def account_influence_rank(spark, root):
+    from cardlake.operators import graph
+
+    t = _t(spark, root)
+    return graph.account_influence_rank(t.contribution_log, t.repositories, t.accounts)
+
+
+def bot_account_classifier(spark, root):
+    from cardlake.operators import learn
+
+    t = _t(spark, root)
+    return learn.bot_account_classifier(t.accounts, t.contribution_log, t.repositories)
+
+
+def contribution_forecast(spark, root):
+    from cardlake.operators import learn
+
+    return learn.contribution_forecast(_t(spark, root).contribution_log)
+
+
+def activity_profile_clusters(spark, root):
+    from cardlake.operators import learn
+
+    t = _t(spark, root)
+    return learn.activity_profile_clusters(t.accounts, t.contribution_log)
