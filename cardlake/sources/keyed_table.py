@@ -69,13 +69,15 @@ def merge_into(
     return spark.read.parquet(path)
 
 
-def latest_by(order: Sequence[str], keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """Resolution keeping, per key, the row with the greatest ``order`` columns; on a tie
-    an incoming row replaces a stored one."""
+def latest_by(order: Sequence, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Resolution keeping, per key, the row with the greatest ``order`` (column names or
+    expressions); on a tie an incoming row replaces a stored one."""
 
     def resolve(df: DataFrame) -> DataFrame:
         values = [c for c in df.columns if c not in keys]
-        best = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order, INCOMING)).alias("_row"))
+        ordering = [o if isinstance(o, Column) else F.col(o) for o in order]
+        ordering = [o.alias(f"_o{i}") for i, o in enumerate(ordering)]
+        best = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*ordering, F.col(INCOMING))).alias("_row"))
         return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
     return resolve
