@@ -60,9 +60,9 @@ def bot_account_classifier(accounts: DataFrame, log: DataFrame, repositories: Da
 
     Labels come from the stored account type (Bot against User; organisations are
     scored but not trained on).  A logistic regression on standardised features is
-    trained on 80 % of labelled accounts; ``holdout_accuracy`` is measured on the rest.
+    trained on 80 % of labelled accounts; accuracy and ROC AUC are measured on the rest.
     Returns account_id, login, account_type, bot_score, is_bot_predicted, in_holdout,
-    holdout_accuracy.
+    holdout_accuracy, holdout_auc.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -82,17 +82,16 @@ def bot_account_classifier(accounts: DataFrame, log: DataFrame, repositories: Da
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
-                           weightCol="weight"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=0.01),
     ])
-    # Bots are rare: weight classes to balance them.
-    pos = labelled.filter(~F.col("in_holdout")).agg(F.avg("label").alias("p")).first()["p"] or 0.5
-    pos = min(max(pos, 1e-6), 1 - 1e-6)
-    weighted = labelled.withColumn("weight", F.when(F.col("label") == 1, 0.5 / pos).otherwise(0.5 / (1 - pos)))
-    model = pipeline.fit(weighted.filter(~F.col("in_holdout")))
-    scored = model.transform(data.withColumn("weight", F.lit(1.0)))
+    model = pipeline.fit(labelled.filter(~F.col("in_holdout")))
+    scored = model.transform(data)
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.functions import vector_to_array
 
+    held = scored.filter(F.col("in_holdout") & F.col("account_type").isin("Bot", "User"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(held)
+
     out = scored.select(
         "account_id", "login", "account_type", "label", "in_holdout",
         vector_to_array("probability")[1].alias("bot_score"),
@@ -101,7 +100,7 @@ def bot_account_classifier(accounts: DataFrame, log: DataFrame, repositories: Da
         F.avg((F.col("is_bot_predicted") == (F.col("label") == 1)).cast("double")).alias("a")
     ).first()["a"]
     return out.select("account_id", "login", "account_type", "bot_score", "is_bot_predicted", "in_holdout",
-                      F.lit(acc).cast("double").alias("holdout_accuracy"))
+                      F.lit(acc).cast("double").alias("holdout_accuracy"), F.lit(auc).cast("double").alias("holdout_auc"))
 
 
 def weekly_counts(log: DataFrame) -> DataFrame:
