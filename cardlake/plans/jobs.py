@@ -56,7 +56,7 @@ def write_period_cards(report_periods, accounts, repositories, log, table: str,
     spark = accounts.sparkSession
     cards = cd.period_cards(report_periods, accounts, repositories, log, repo_limit)
     cards.repartition("period_id").write.mode("overwrite").partitionBy("period_id").parquet(table)
-    back = spark.read.parquet(table)
+    back = spark.read.parquet(table).withColumn("period_id", F.col("period_id").cast("bigint"))
     return back.select("period_id", *[c for c in cards.columns if c != "period_id"])
 
 

@@ -287,12 +287,16 @@ def activity_cards(spark, root):
     return J.write_activity_cards(t.accounts, t.repositories, t.contribution_log, START, END, table)
 
 
-def period_cards(spark, root):
+def _written_period_cards(spark, root):
     t = _t(spark, root)
     return J.write_period_cards(t.report_periods, t.accounts, t.repositories, t.contribution_log,
                                 job_folder(spark, "period_cards"))
 
 
+def period_cards(spark, root):
+    return _written_period_cards(spark, root).drop("login")
+
+
 def card_law_violations(spark, root):
     """Law check of the written activity cards; raises when a card breaks a law."""
     return J.check_card_laws(activity_cards(spark, root))
@@ -374,7 +378,7 @@ def publish_card_files(spark, root):
 
 def publish_period_card_files(spark, root):
     base = job_folder(spark, "publish_period_card_files")
-    cards = period_cards(spark, root)
+    cards = _written_period_cards(spark, root)
     return J.publish_period_card_files(cards, f"{base}/files", f"{base}/manifest", D.CARD_FILE_NAME)
 
 

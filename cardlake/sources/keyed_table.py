@@ -26,10 +26,15 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def read_keyed(spark, path: str) -> DataFrame | None:
+def read_keyed(spark, path: str, types: dict[str, str] | None = None) -> DataFrame | None:
+    """The table at ``path`` (None when absent).  Partition columns come back from folder
+    names with inferred types; ``types`` restores the written ones."""
     if not exists(path):
         return None
-    return spark.read.parquet(path)
+    df = spark.read.parquet(path)
+    for name, dtype in (types or {}).items():
+        df = df.withColumn(name, F.col(name).cast(dtype))
+    return df
 
 
 def merge_into(
@@ -48,7 +53,8 @@ def merge_into(
     spark = updates.sparkSession
     parts = [*partition_cols, BUCKET]
     staged = updates.withColumn(BUCKET, bucket_of(keys, buckets))
-    current = read_keyed(spark, path)
+    types = {f.name: f.dataType.simpleString() for f in staged.schema.fields if f.name in parts}
+    current = read_keyed(spark, path, types)
     incoming = staged.withColumn(INCOMING, F.lit(1))
     if current is None:
         union = incoming
@@ -66,7 +72,7 @@ def merge_into(
         .partitionBy(*parts)
         .parquet(path)
     )
-    return spark.read.parquet(path)
+    return read_keyed(spark, path, types)
 
 
 def latest_by(order: Sequence, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
