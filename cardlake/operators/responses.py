@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.response_body import body_fields, card_columns, decode_columns
 from cardlake.operators.cards import METRICS
+from cardlake.operators.common import spread_for_cores
 
 OUTCOMES = ("transport_error", "http_error", "rate_limited", "malformed", "api_error", "ok")
 FAILURES_BEFORE_DECODING = ("transport_error", "malformed")
@@ -25,12 +26,17 @@ def decoded(responses: DataFrame) -> DataFrame:
     """Responses with ``is_malformed``, ``payload`` and the decoded body fields.
 
     The body is parsed in its own projection, so the parse runs once per row however
-    many columns read it.
+    many columns read it.  The decoded row then passes through a one-element ``inline``
+    generator: the optimizer cannot push a later filter on an outcome below a generator,
+    so filters are evaluated on decoded columns instead of re-parsing the body.
     """
     cols = decode_columns(F.col("body"))
-    staged = responses.select("*", cols["is_malformed"].alias("is_malformed"), cols["payload"].alias("payload"))
+    staged = spread_for_cores(responses).select(
+        "*", cols["is_malformed"].alias("is_malformed"), cols["payload"].alias("payload")
+    )
     fields = body_fields(F.col("payload"))
-    return staged.select("*", *[v.alias(k) for k, v in fields.items()])
+    dec = staged.select("*", *[v.alias(k) for k, v in fields.items()])
+    return dec.select(F.inline(F.array(F.struct(*[F.col(c) for c in dec.columns]))))
 
 
 def outcome_column() -> Column:
@@ -151,11 +157,10 @@ def resolve_attempts(classified_df: DataFrame) -> DataFrame:
 
 
 def run_cards(classified_df: DataFrame) -> DataFrame:
-    """The card of every successful run, from its first ok attempt."""
-    runs = resolve_runs(classified_df.filter(F.col("outcome") == "ok"), with_cards=True)
-    # Attempts are counted over all outcomes, so count them separately.
-    counts = classified_df.groupBy("login", "run_date").agg(F.count(F.lit(1)).alias("attempts"))
-    return runs.drop("attempts").join(counts, ["login", "run_date"]).select(
+    """The card of every successful run, from its first ok attempt; ``attempts`` counts
+    all attempts of the run.  One aggregate pass over all attempts."""
+    runs = resolve_runs(classified_df, with_cards=True).filter(F.col("succeeded"))
+    return runs.select(
         "login", "run_date", F.col("chosen.attempt_id").alias("attempt_id"),
         F.col("chosen.fetched_at").alias("fetched_at"), "attempts",
         *[F.col(f"chosen.{m}").alias(m) for m in METRICS],
