@@ -56,14 +56,30 @@ def _string_or_null(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).isin("STRING", "VOID"), F.lit(True))
 
 
-def decode_columns(body: Column) -> dict[str, Column]:
+PARSED = "_parsed_body"
+SINGLE = "_single_value"
+
+
+def parse_columns(body: Column) -> dict[str, Column]:
+    """The expensive parses of a body, to be materialised once as columns: the parsed
+    struct and whether the text is exactly one JSON value."""
+    return {
+        PARSED: F.from_json(body, BODY_SCHEMA, JSON_OPTIONS),
+        SINGLE: F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2,
+    }
+
+
+def decode_columns(body: Column, parsed: Column | None = None, single_value: Column | None = None) -> dict[str, Column]:
     """Decoded columns of a body.
 
     Returns ``is_malformed`` (null for a null body) and ``payload``: the parsed struct
     when the body decodes, else null.  ``payload.errors`` holds message and type as text.
+    Pass the columns of ``parse_columns`` as ``parsed`` and ``single_value`` to reuse
+    parses already made.
     """
-    parsed = F.from_json(body, BODY_SCHEMA, JSON_OPTIONS)
-    single_value = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    if parsed is None or single_value is None:
+        cols = parse_columns(body)
+        parsed, single_value = cols[PARSED], cols[SINGLE]
     typed_errors = F.coalesce(
         F.forall(
             parsed["errors"],

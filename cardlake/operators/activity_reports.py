@@ -197,34 +197,42 @@ def late_arrival_profile(log: DataFrame) -> DataFrame:
 def delivery_quality_report(log: DataFrame, accounts: DataFrame, repositories: DataFrame) -> DataFrame:
     """One row counting copies, redeliveries, bad kinds, missing times and dangling ids.
 
-    Row flags are computed once per delivery, reduced per contribution_id (where copies
-    and redeliveries are visible) and then summed into the single report row.
+    The log is first grouped by whole row (exact copies collapse, with their number);
+    row flags are then weighted by that number.  Rows sharing contribution_id and
+    ingested_at are copies, so after the first grouping each (id, ingested_at) pair is
+    one row and redeliveries are ids with more than one row.
     """
+    copies = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
     norm = normalized_kind(F.col("kind"))
     valid = F.coalesce(norm.isin(*CANONICAL_KINDS), F.lit(False))
     flagged = (
-        log.join(accounts.select(F.col("account_id").alias("user_id"), F.lit(True).alias("has_user")), "user_id", "left")
+        copies.join(accounts.select(F.col("account_id").alias("user_id"), F.lit(True).alias("has_user")),
+                    "user_id", "left")
         .join(repositories.select("repo_id", F.lit(True).alias("has_repo")), "repo_id", "left")
     )
-    row = F.struct(*[F.col(c) for c in log.columns])
+
+    def weighted(cond, name):
+        return F.sum(F.when(cond, F.col("copies")).otherwise(F.lit(0))).alias(name)
+
     per_id = flagged.groupBy("contribution_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(row).alias("distinct_rows"),
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("whole_rows"),
         F.count_distinct("ingested_at").alias("n_ingest"),
-        F.count_if(~valid).alias("bad_kind"),
-        F.count_if(valid & ~F.coalesce(F.col("kind").isin(*CANONICAL_KINDS), F.lit(False))).alias("dirty_kind"),
-        F.count_if(F.col("occurred_at").isNull()).alias("null_occurred"),
-        F.count_if(F.col("has_user").isNull()).alias("unknown_user"),
-        F.count_if(F.col("repo_id").isNotNull() & F.col("has_repo").isNull()).alias("unknown_repo"),
-        F.count_if(F.col("repo_id").isNull()).alias("null_repo"),
+        weighted(~valid, "bad_kind"),
+        weighted(valid & ~F.coalesce(F.col("kind").isin(*CANONICAL_KINDS), F.lit(False)), "dirty_kind"),
+        weighted(F.col("occurred_at").isNull(), "null_occurred"),
+        weighted(F.col("has_user").isNull(), "unknown_user"),
+        weighted(F.col("repo_id").isNotNull() & F.col("has_repo").isNull(), "unknown_repo"),
+        weighted(F.col("repo_id").isNull(), "null_repo"),
     )
+
     def total(c):
         return F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
 
     return per_id.agg(
         total("rows"),
         F.count(F.lit(1)).alias("ids"),
-        F.coalesce(F.sum(F.col("rows") - F.col("distinct_rows")), F.lit(0)).cast("bigint").alias("exact_copies"),
+        F.coalesce(F.sum(F.col("rows") - F.col("whole_rows")), F.lit(0)).cast("bigint").alias("exact_copies"),
         F.count_if(F.col("n_ingest") > 1).alias("redelivered_ids"),
         *[total(c) for c in ("bad_kind", "dirty_kind", "null_occurred", "unknown_user", "unknown_repo", "null_repo")],
     )

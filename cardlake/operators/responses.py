@@ -14,7 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.response_body import body_fields, card_columns, decode_columns
+from cardlake.functions.response_body import (
+    PARSED,
+    SINGLE,
+    body_fields,
+    card_columns,
+    decode_columns,
+    parse_columns,
+)
 from cardlake.operators.cards import METRICS
 from cardlake.operators.common import spread_for_cores
 
@@ -30,9 +37,12 @@ def decoded(responses: DataFrame) -> DataFrame:
     generator: the optimizer cannot push a later filter on an outcome below a generator,
     so filters are evaluated on decoded columns instead of re-parsing the body.
     """
-    cols = decode_columns(F.col("body"))
-    staged = spread_for_cores(responses).select(
-        "*", cols["is_malformed"].alias("is_malformed"), cols["payload"].alias("payload")
+    parsed = spread_for_cores(responses).select(
+        "*", *[c.alias(name) for name, c in parse_columns(F.col("body")).items()]
+    )
+    cols = decode_columns(F.col("body"), F.col(PARSED), F.col(SINGLE))
+    staged = parsed.select(
+        *responses.columns, cols["is_malformed"].alias("is_malformed"), cols["payload"].alias("payload")
     )
     fields = body_fields(F.col("payload"))
     dec = staged.select("*", *[v.alias(k) for k, v in fields.items()])
