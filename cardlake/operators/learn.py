@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.kinds import CANONICAL_KINDS
-from cardlake.functions.time import MICROS_PER_DAY, day_start, utc_day
+from cardlake.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, utc_day
 from cardlake.operators.contributions import counted_contributions
 
 KIND_FEATURES = [f"share_{k.lower()}" for k in CANONICAL_KINDS] + ["share_other"]
@@ -30,7 +30,7 @@ def account_features(accounts: DataFrame, log: DataFrame) -> DataFrame:
     """Per account: activity level, kind mix, timing and breadth features (zeros for
     inactive accounts)."""
     counted = counted_contributions(log)
-    hour = F.hour(F.timestamp_micros(F.pmod(F.unix_micros("occurred_at"), F.lit(MICROS_PER_DAY))))
+    hour = F.floor(F.pmod(F.unix_micros("occurred_at"), F.lit(MICROS_PER_DAY)) / MICROS_PER_HOUR)
     dow = F.dayofweek(utc_day(F.col("occurred_at")))
     aggs = [
         F.count(F.lit(1)).alias("n"),
@@ -105,8 +105,10 @@ def bot_account_classifier(accounts: DataFrame, log: DataFrame, repositories: Da
 
 def weekly_counts(log: DataFrame) -> DataFrame:
     """Counted contributions per user and week (weeks start on Monday, UTC)."""
-    counted = counted_contributions(log).select("user_id", F.date_trunc("week", day_start(utc_day(F.col("occurred_at")))).alias("week"))
-    return counted.groupBy("user_id", F.to_date("week").alias("week")).agg(F.count(F.lit(1)).alias("n"))
+    day = utc_day(F.col("occurred_at"))
+    monday = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)).cast("int"))
+    counted = counted_contributions(log).select("user_id", monday.alias("week"))
+    return counted.groupBy("user_id", "week").agg(F.count(F.lit(1)).alias("n"))
 
 
 def contribution_forecast(log: DataFrame, history_weeks: int = 12) -> DataFrame:
