@@ -82,15 +82,20 @@ def total_stars(repositories: DataFrame, repo_limit: int | None = DEFAULT_REPO_L
 def stars_capped_and_all(repositories: DataFrame, repo_limit: int = DEFAULT_REPO_LIMIT) -> DataFrame:
     """owner_id, total_stars (capped), total_stars_all (uncapped) and repositories owned.
 
-    One window over the owner's repositories gives both sums in the same aggregate.
+    The uncapped sum and the count are a plain aggregate (combined map-side); only the
+    capped sum needs the rank window, whose group limit trims each owner to
+    ``repo_limit`` rows before the shuffle.  An owner of a third of all repositories
+    therefore never reaches one task whole.
     """
     owned = repositories.filter(F.col("owner_id").isNotNull())
-    ranked = owned.withColumn("rank", F.row_number().over(Window.partitionBy("owner_id").orderBy("repo_id")))
     stars = F.coalesce(F.col("stargazer_count"), F.lit(0))
-    return ranked.groupBy("owner_id").agg(
-        F.sum(F.when(F.col("rank") <= repo_limit, stars).otherwise(F.lit(0))).cast("bigint").alias("total_stars"),
-        F.sum(stars).cast("bigint").alias("total_stars_all"),
-        F.count(F.lit(1)).alias("repositories"),
+    everything = owned.groupBy("owner_id").agg(
+        F.sum(stars).cast("bigint").alias("total_stars_all"), F.count(F.lit(1)).alias("repositories")
+    )
+    capped = total_stars(repositories, repo_limit)
+    return everything.join(capped, "owner_id", "left").select(
+        "owner_id", F.coalesce(F.col("total_stars"), F.lit(0)).cast("bigint").alias("total_stars"),
+        "total_stars_all", "repositories",
     )
 
 
