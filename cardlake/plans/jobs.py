@@ -55,7 +55,9 @@ def write_period_cards(report_periods, accounts, repositories, log, table: str,
     """Cards of every account in every period, written partitioned by period_id."""
     spark = accounts.sparkSession
     cards = cd.period_cards(report_periods, accounts, repositories, log, repo_limit)
-    cards.repartition("period_id").write.mode("overwrite").partitionBy("period_id").parquet(table)
+    # Writers follow the aggregate's partitioning (one writer per period would cap the
+    # write at the number of periods).
+    cards.write.mode("overwrite").partitionBy("period_id").parquet(table)
     back = spark.read.parquet(table).withColumn("period_id", F.col("period_id").cast("bigint"))
     return back.select("period_id", *[c for c in cards.columns if c != "period_id"])
 
