@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cardlake.functions.kinds import CANONICAL_KINDS, canonical_kind, kind_name, normalized_kind
+from cardlake.functions.kinds import CANONICAL_KINDS, kind_name, normalized_kind
 from cardlake.functions.text import fold, trim_ws
 from cardlake.functions.time import MICROS_PER_SECOND, day_start, utc_day, utc_month
 from cardlake.operators.cards import (
     DEFAULT_REPO_LIMIT,
-    METRICS,
     commits_metric,
     issues_metric,
     prs_metric,
@@ -470,3 +469,54 @@ def activity_sessions(log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
         F.timestamp_micros(F.col("last_t") + gap).alias("session_end"),
         "contributions", "repositories", "kinds",
     )
+
+
+def contributor_retention(log: DataFrame) -> DataFrame:
+    """Monthly first-contribution cohorts and how many of them are active later.
+
+    A user's cohort is the UTC month of their first counted contribution.  One row per
+    cohort month and later (or same) month with activity: cohort_users, active_users,
+    months_since and retention = active_users / cohort_users.  Everything is reduced
+    to distinct (user, month) pairs first, so a very active user weighs one row per
+    month.
+    """
+    user_months = (
+        counted_contributions(log)
+        .select("user_id", utc_month(F.col("occurred_at")).alias("month"))
+        .distinct()
+    )
+    firsts = user_months.groupBy("user_id").agg(F.min("month").alias("first_month"))
+    sizes = firsts.groupBy("first_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    active = (
+        user_months.join(firsts, "user_id")
+        .groupBy("first_month", "month")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    return active.join(sizes, "first_month").select(
+        "first_month", "month",
+        F.months_between("month", "first_month").cast("int").alias("months_since"),
+        "cohort_users", "active_users",
+        (F.col("active_users") / F.col("cohort_users")).cast("double").alias("retention"),
+    )
+
+
+def owner_inbound_activity(log: DataFrame, repositories: DataFrame, accounts: DataFrame, start, end) -> DataFrame:
+    """Per account owning repositories: counted contributions received on them in
+    [start, end), how many came from other users, and how many distinct other users
+    contributed.  Contributions are aggregated per repository before meeting the
+    ownership table, so a popular repository is one row in that join."""
+    counted = counted_contributions(log, start, end).filter(F.col("repo_id").isNotNull())
+    per_repo_user = counted.groupBy("repo_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    owners = repositories.filter(F.col("owner_id").isNotNull()).select("repo_id", "owner_id")
+    joined = per_repo_user.join(owners, "repo_id")
+    per_owner = joined.groupBy("owner_id").agg(
+        F.count_distinct("repo_id").alias("active_repositories"),
+        F.sum("n").cast("bigint").alias("contributions"),
+        F.sum(F.when(F.col("user_id") != F.col("owner_id"), F.col("n")).otherwise(F.lit(0))).cast("bigint")
+        .alias("from_others"),
+        F.count_distinct(F.when(F.col("user_id") != F.col("owner_id"), F.col("user_id"))).alias("outside_contributors"),
+    )
+    return accounts.select(F.col("account_id").alias("owner_id"), "login").join(per_owner, "owner_id").select(
+        F.col("owner_id").alias("account_id"), "login", "active_repositories", "contributions", "from_others",
+        "outside_contributors",
+    )

@@ -451,3 +451,12 @@ def activity_profile_clusters(spark, root):
 
     t = _t(spark, root)
     return learn.activity_profile_clusters(t.accounts, t.contribution_log)
+
+
+def contributor_retention(spark, root):
+    return ar.contributor_retention(_t(spark, root).contribution_log)
+
+
+def owner_inbound_activity(spark, root):
+    t = _t(spark, root)
+    return ar.owner_inbound_activity(t.contribution_log, t.repositories, t.accounts, START, END)

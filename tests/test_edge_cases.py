@@ -5,7 +5,6 @@ import os
 import xml.etree.ElementTree as ET
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardlake.functions.svg import render_cards
 from cardlake.operators import cards as cd
