@@ -82,8 +82,8 @@ def account_influence_rank(log: DataFrame, repositories: DataFrame, accounts: Da
     edges = edges.checkpoint(eager=True)
     has_out = out_w.select(F.col("src").alias("account_id"), F.lit(True).alias("has_out"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).join(has_out, "account_id", "left").checkpoint(eager=True)
+    dangling = ranks.filter(F.col("has_out").isNull()).agg(F.sum("rank").alias("dm")).first()["dm"] or 0.0
     for _ in range(max_iterations):
-        dangling = ranks.filter(F.col("has_out").isNull()).agg(F.sum("rank").alias("dm")).first()["dm"] or 0.0
         inflow = (
             edges.join(ranks.select(F.col("account_id").alias("src"), "rank"), "src")
             .groupBy("dst")
@@ -98,9 +98,14 @@ def account_influence_rank(log: DataFrame, repositories: DataFrame, accounts: Da
             )
             .checkpoint(eager=True)
         )
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d")).first()["d"]
+        # One pass gives both the convergence test and the next step's dangling mass.
+        stats = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d"),
+            F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))).alias("dm"),
+        ).first()
         ranks = new.drop("old")
-        if delta is not None and delta < tolerance:
+        dangling = stats["dm"] or 0.0
+        if stats["d"] is not None and stats["d"] < tolerance:
             break
     else:
         raise RuntimeError("PageRank did not converge")
