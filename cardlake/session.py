@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -46,4 +47,9 @@ def is_local(path: str) -> bool:
 
 
 def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+    """Whether a table folder exists, on the local disk or on any Hadoop file system."""
+    if is_local(path):
+        return os.path.exists(local_path(path))
+    sc = SparkContext._active_spark_context
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hadoop_path)
