@@ -520,3 +520,47 @@ def owner_inbound_activity(log: DataFrame, repositories: DataFrame, accounts: Da
         F.col("owner_id").alias("account_id"), "login", "active_repositories", "contributions", "from_others",
         "outside_contributors",
     )
+
+
+def repository_bus_factor(log: DataFrame, start, end) -> DataFrame:
+    """Per repository: the fewest contributors whose counted contributions in
+    [start, end) cover at least half of the repository's total (its bus factor).
+
+    Columns: repo_id, contributions, contributors, bus_factor and top_share (the largest
+    single contributor's share).  Contributions without a user or repository are left
+    out.  Per (repository, user) counts are reduced to a histogram of count levels, i.e.
+    how many users made exactly n contributions, before any ordering.  The ranking window
+    then runs over distinct levels, whose number per repository grows with the square
+    root of its contributions, so a repository with millions of contributors is still a
+    small sorted partition.  Users on one level are interchangeable, so the answer is
+    exact: take whole levels from the top, then as many users of the crossing level as
+    the remaining half needs.
+    """
+    counted = counted_contributions(log, start, end).filter(
+        F.col("repo_id").isNotNull() & F.col("user_id").isNotNull()
+    )
+    per_user = counted.groupBy("repo_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    levels = per_user.groupBy("repo_id", "n").agg(F.count(F.lit(1)).alias("users"))
+    top_down = Window.partitionBy("repo_id").orderBy(F.col("n").desc())
+    running = top_down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("repo_id")
+    level_total = F.col("n") * F.col("users")
+    ranked = levels.select(
+        "repo_id", "n", "users",
+        F.sum(level_total).over(running).alias("covered"),
+        F.sum("users").over(running).alias("users_so_far"),
+        F.sum(level_total).over(whole).alias("contributions"),
+        F.sum("users").over(whole).alias("contributors"),
+        F.max("n").over(whole).alias("top_n"),
+    )
+    before = F.col("covered") - level_total
+    crossing = ranked.filter((F.col("covered") * 2 >= F.col("contributions")) & (before * 2 < F.col("contributions")))
+    # Users needed from the crossing level: smallest j with 2 * (before + j * n) >= total.
+    needed = F.expr("(contributions - 2 * (covered - n * users) + 2 * n - 1) div (2 * n)")
+    return crossing.select(
+        "repo_id",
+        F.col("contributions").cast("bigint").alias("contributions"),
+        F.col("contributors").cast("bigint").alias("contributors"),
+        (F.col("users_so_far") - F.col("users") + needed).cast("bigint").alias("bus_factor"),
+        (F.col("top_n") / F.col("contributions")).cast("double").alias("top_share"),
+    )

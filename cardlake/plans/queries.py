@@ -460,3 +460,7 @@ def contributor_retention(spark, root):
 def owner_inbound_activity(spark, root):
     t = _t(spark, root)
     return ar.owner_inbound_activity(t.contribution_log, t.repositories, t.accounts, START, END)
+
+
+def repository_bus_factor(spark, root):
+    return ar.repository_bus_factor(_t(spark, root).contribution_log, START, END)

@@ -217,3 +217,55 @@ def test_card_files_stay_inside_and_rerun_is_stable(spark, tmp_path):
         assert os.path.realpath(os.path.join(out, p)).startswith(os.path.realpath(out) + os.sep)
     files = [os.path.join(d, f) for d, _, fs in os.walk(tmp_path) for f in fs if f.endswith(".svg")]
     assert len(files) == 4 and not any(f.endswith(".tmp") for f in files)
+
+
+def _bus_factor_brute(counts):
+    """Smallest k such that the k largest counts cover at least half of their sum."""
+    total, covered = sum(counts), 0
+    for k, n in enumerate(sorted(counts, reverse=True), start=1):
+        covered += n
+        if 2 * covered >= total:
+            return k
+
+
+def test_repository_bus_factor_hand_built(spark):
+    from cardlake.operators.activity_reports import repository_bus_factor
+
+    # Made-up log: repo 10 has counts 3,1,1 (total 5, top user covers 3 >= 2.5); repo 20
+    # has four users with 2 each (two needed, a tie inside the crossing level); repo 30
+    # has one user whose second delivery of the same contribution must not count twice,
+    # plus a contribution outside the period and one with no time.
+    rows = [
+        (1, 1, 10, "COMMIT", 1, 1), (2, 1, 10, "COMMIT", 2, 2), (3, 1, 10, "PR", 3, 3),
+        (4, 2, 10, "ISSUE", 4, 4), (5, 3, 10, "COMMIT", 5, 5),
+        (6, 4, 20, "COMMIT", 1, 1), (7, 4, 20, "COMMIT", 2, 2), (8, 5, 20, "COMMIT", 1, 1), (9, 5, 20, "X", 2, 2),
+        (10, 6, 20, "COMMIT", 1, 1), (11, 6, 20, "COMMIT", 2, 2), (12, 7, 20, "COMMIT", 1, 1),
+        (13, 7, 20, "COMMIT", 2, 2),
+        (14, 8, 30, "COMMIT", 1, 1), (14, 8, 30, "COMMIT", 1, 9),
+        (15, 8, 30, "COMMIT", -5, 1), (16, 8, 30, "COMMIT", None, 1),
+        (17, 9, None, "COMMIT", 1, 1),
+    ]
+    got = repository_bus_factor(_log(spark, rows), dt.datetime(2025, 1, 1), dt.datetime(2026, 1, 1))
+    by_repo = {r.repo_id: (r.contributions, r.contributors, r.bus_factor, r.top_share) for r in got.collect()}
+    assert by_repo == {10: (5, 3, 1, 0.6), 20: (8, 4, 2, 0.25), 30: (1, 1, 1, 1.0)}
+
+
+def test_repository_bus_factor_matches_brute_force(spark):
+    import random
+
+    from cardlake.operators.activity_reports import repository_bus_factor
+
+    rng = random.Random(11)
+    rows, cid, counts = [], 0, {}
+    for repo in range(1, 40):
+        # Skewed made-up counts so levels repeat and one user often dominates.
+        for user in range(rng.randint(1, 12)):
+            n = rng.choice([1, 1, 2, 3, 5, 8, 40])
+            counts.setdefault(repo, []).append(n)
+            for _ in range(n):
+                cid += 1
+                rows.append((cid, user, repo, "COMMIT", rng.randint(0, 5000), 1))
+    got = repository_bus_factor(_log(spark, rows), dt.datetime(2025, 1, 1), dt.datetime(2026, 1, 1))
+    actual = {r.repo_id: (r.contributions, r.contributors, r.bus_factor) for r in got.collect()}
+    expected = {repo: (sum(c), len(c), _bus_factor_brute(c)) for repo, c in counts.items()}
+    assert actual == expected
