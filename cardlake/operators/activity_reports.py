@@ -564,3 +564,114 @@ def repository_bus_factor(log: DataFrame, start, end) -> DataFrame:
         (F.col("users_so_far") - F.col("users") + needed).cast("bigint").alias("bus_factor"),
         (F.col("top_n") / F.col("contributions")).cast("double").alias("top_share"),
     )
+
+
+def period_steps(report_periods: DataFrame) -> DataFrame:
+    """(period_id, previous_period_id) for each report period that directly follows
+    another of the same calendar length: the previous one ends exactly where it starts
+    and spans the same number of months (2024 then 2025, H1 then H2, Q1 then Q2).
+    Periods are a small dimension, so both sides are broadcast after a size check."""
+    from cardlake.operators.common import bounded_broadcast
+
+    span = F.months_between(F.col("end_at"), F.col("start_at"))
+    periods = bounded_broadcast(report_periods.select("period_id", "start_at", "end_at", span.alias("span")))
+    cur, prev = periods.alias("cur"), periods.alias("prev")
+    return cur.join(
+        prev, (F.col("prev.end_at") == F.col("cur.start_at")) & (F.col("prev.span") == F.col("cur.span"))
+    ).select(F.col("cur.period_id").alias("period_id"), F.col("prev.period_id").alias("previous_period_id"))
+
+
+def cohort_period_ranks(cohort_members, accounts, log, report_periods) -> DataFrame:
+    """Every cohort member's rank in each report period by counted contributions.
+
+    rank follows SQL RANK(): one more than the number of members of the cohort with more
+    contributions in the period, so tied members share a rank.  Members are first reduced
+    to a histogram of (cohort, period, total) levels; only that histogram is ordered, and
+    each member reads its rank back by a join on its level.  A large cohort, most of whose
+    members tie at zero, is therefore never sorted member by member in one task.
+    """
+    from cardlake.operators.common import bounded_broadcast, with_periods
+
+    members = cohort_membership(cohort_members, accounts)
+    periods = bounded_broadcast(report_periods.select("period_id", "start_at", "end_at"))
+    per_user = (
+        counted_contributions(log)
+        .join(periods, (F.col("occurred_at") >= F.col("start_at")) & (F.col("occurred_at") < F.col("end_at")))
+        .groupBy("period_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("total_contributions"))
+        .withColumnRenamed("user_id", "account_id")
+    )
+    scored = (
+        with_periods(members, report_periods)
+        .join(per_user, ["period_id", "account_id"], "left")
+        .withColumn("total_contributions", F.coalesce(F.col("total_contributions"), F.lit(0)).cast("bigint"))
+    )
+    levels = scored.groupBy("cohort", "period_id", "total_contributions").agg(F.count(F.lit(1)).alias("at_level"))
+    above = Window.partitionBy("cohort", "period_id").orderBy(F.col("total_contributions").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranks = levels.select(
+        "cohort", "period_id", "total_contributions",
+        (F.coalesce(F.sum("at_level").over(above), F.lit(0)) + 1).cast("bigint").alias("rank"),
+    )
+    return scored.join(ranks, ["cohort", "period_id", "total_contributions"]).select(
+        "cohort", "period_id", "label", "account_id", "login", "total_contributions", "rank"
+    )
+
+
+def card_rank_movement(cohort_members, accounts, log, report_periods) -> DataFrame:
+    """How each cohort member's rank moved from one report period to the next period of
+    the same length (see ``period_steps`` and ``cohort_period_ranks``).
+
+    One row per cohort, period with a predecessor, and member: both periods' totals and
+    ranks, and rank_change = previous_rank - rank (positive when the member moved up).
+    The ranks are computed once: each rank row is emitted in its role as the current
+    period of every step ending in it and as the previous period of every step starting
+    from it, and one aggregate keyed by (cohort, member, step) pairs the two roles.  The
+    steps come from the size-checked periods table as a literal map, so no join is
+    planned for them.
+    """
+    from cardlake.operators.common import BROADCAST_ROW_LIMIT
+
+    steps = period_steps(report_periods).limit(BROADCAST_ROW_LIMIT + 1).collect()
+    if len(steps) > BROADCAST_ROW_LIMIT:
+        raise ValueError(f"more than {BROADCAST_ROW_LIMIT} period steps")
+    pairs = sorted((r["period_id"], r["previous_period_id"]) for r in steps)
+    step_type = "array<struct<period_id:bigint,previous_period_id:bigint,is_current:boolean>>"
+    roles_of: dict[int, list] = {}
+    for cur, prev in pairs:
+        roles_of.setdefault(cur, []).append((cur, prev, True))
+        roles_of.setdefault(prev, []).append((cur, prev, False))
+    role_lookup = F.create_map(*[
+        item
+        for pid, roles in sorted(roles_of.items())
+        for item in (
+            F.lit(pid).cast("bigint"),
+            F.array(*[F.struct(F.lit(c).cast("bigint").alias("period_id"),
+                               F.lit(p).cast("bigint").alias("previous_period_id"),
+                               F.lit(is_cur).alias("is_current")) for c, p, is_cur in roles]).cast(step_type),
+        )
+    ]) if roles_of else F.lit(None).cast(f"map<bigint,{step_type}>")
+
+    ranks = cohort_period_ranks(cohort_members, accounts, log, report_periods)
+    roles = ranks.select(
+        "cohort", "account_id", "login", "label", "total_contributions", "rank",
+        F.explode(role_lookup[F.col("period_id")]).alias("step"),
+    )
+    is_cur = F.col("step.is_current")
+
+    def when_current(c, current=True):
+        return F.max(F.when(is_cur if current else ~is_cur, F.col(c)))
+
+    paired = roles.groupBy("cohort", "account_id", "step.period_id", "step.previous_period_id").agg(
+        F.max("login").alias("login"),
+        when_current("label").alias("label"), when_current("label", False).alias("previous_label"),
+        when_current("total_contributions").alias("total_contributions"),
+        when_current("total_contributions", False).alias("previous_total"),
+        when_current("rank").alias("rank"), when_current("rank", False).alias("previous_rank"),
+    )
+    return paired.filter(F.col("rank").isNotNull() & F.col("previous_rank").isNotNull()).select(
+        "cohort", "period_id", "label", "previous_period_id", "previous_label", "account_id", "login",
+        "total_contributions", "previous_total", "rank", "previous_rank",
+        (F.col("previous_rank") - F.col("rank")).alias("rank_change"),
+    )

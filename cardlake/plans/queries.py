@@ -464,3 +464,8 @@ def owner_inbound_activity(spark, root):
 
 def repository_bus_factor(spark, root):
     return ar.repository_bus_factor(_t(spark, root).contribution_log, START, END)
+
+
+def card_rank_movement(spark, root):
+    t = _t(spark, root)
+    return ar.card_rank_movement(t.cohort_members, t.accounts, t.contribution_log, t.report_periods)

@@ -269,3 +269,41 @@ def test_repository_bus_factor_matches_brute_force(spark):
     actual = {r.repo_id: (r.contributions, r.contributors, r.bus_factor) for r in got.collect()}
     expected = {repo: (sum(c), len(c), _bus_factor_brute(c)) for repo, c in counts.items()}
     assert actual == expected
+
+
+def test_card_rank_movement_hand_built(spark):
+    from cardlake.operators.activity_reports import card_rank_movement
+    from cardlake.sources.tables import COHORT_MEMBERS, REPORT_PERIODS
+
+    utc = dt.timezone.utc
+    jan, feb, mar = (dt.datetime(2025, m, 1, tzinfo=utc) for m in (1, 2, 3))
+    # Made-up periods: two consecutive months, and a two-month period that ends where
+    # February starts only in name (different length), so it pairs with nothing.
+    periods = spark.createDataFrame(
+        [(1, "Jan", jan, feb), (2, "Feb", feb, mar), (3, "Dec-Jan", dt.datetime(2024, 12, 1, tzinfo=utc), feb)],
+        REPORT_PERIODS,
+    )
+    accounts = spark.createDataFrame(
+        [(i, f"u{i}", "User", None, jan, None) for i in (1, 2, 3, 4)], ACCOUNTS
+    )
+    # Made-up cohort rows: a padded login, a repeated row, and a login with no account.
+    members = spark.createDataFrame(
+        [("team", " u1 ", jan), ("team", "u2", jan), ("team", "u2", jan), ("team", "u3", jan), ("team", "ghost", jan)],
+        COHORT_MEMBERS,
+    )
+    # January (hours 0-743): u1 3, u2 1, u3 1.  February: u2 2, u3 2, u1 0.
+    log = _log(spark, [
+        (1, 1, 10, "COMMIT", 1, 1), (2, 1, 10, "COMMIT", 2, 2), (3, 1, 10, "COMMIT", 3, 3),
+        (4, 2, 10, "COMMIT", 4, 4), (5, 3, 10, "COMMIT", 5, 5),
+        (6, 2, 10, "COMMIT", 800, 800), (7, 2, 10, "COMMIT", 801, 801),
+        (8, 3, 10, "COMMIT", 802, 802), (9, 3, 10, "COMMIT", 803, 803), (9, 3, 10, "COMMIT", 803, 900),
+        (10, 4, 10, "COMMIT", 804, 804),
+    ])
+    got = card_rank_movement(members, accounts, log, periods)
+    rows = {(r.login, r.label, r.previous_label): (r.previous_total, r.total_contributions, r.previous_rank, r.rank,
+                                                   r.rank_change) for r in got.collect()}
+    assert rows == {
+        ("u1", "Feb", "Jan"): (3, 0, 1, 3, -2),
+        ("u2", "Feb", "Jan"): (1, 2, 2, 1, 1),
+        ("u3", "Feb", "Jan"): (1, 2, 2, 1, 1),
+    }
