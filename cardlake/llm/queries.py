@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm.byte_pair import BytePairTokenizer
+from cardlake.llm.compression_classifier import quality_score, train_classifier
+from cardlake.llm import domain_mix
 from cardlake.llm.quality_rules import judge_documents
 from cardlake.llm.tables import read_text_table
 from cardlake.llm.token_files import read_token_files, write_token_files
@@ -22,6 +24,11 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
+GOOD_SCORE = 0.7
+
+# Wanted shares of words by language.
+LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+
 HOST_RULES = (
     HostRule("org", "/", "allow"),
     HostRule("example.org", "/es/", "block"),
@@ -69,3 +76,24 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score.  A quarter of the documents is held out: their labels
+    are never learned from."""
+    docs = read_text_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = read_text_table(spark, folder, "labels").where(~held_out)
+    model = train_classifier(docs, labels, "quality")
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), quality_score(model, spark, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def language_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected number of copies in a mix with the wanted language shares."""
+    docs = read_text_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = domain_mix.train_classifier(docs, "lang", list(LANGUAGE_SHARES))
+    rated, mix = domain_mix.mixing_rates(docs, model, LANGUAGE_SHARES)
+    m = F.col(mix)
+    shares = [m.posteriors[i].alias(f"p_{name}") for i, name in enumerate(LANGUAGE_SHARES)]
+    return rated.select("doc_id", m.n_words.alias("n_words"), *shares, m.rate.alias("rate"), domain_mix.copies(m.rate, F.col("doc_id"), F.col("text")).alias("copies"))
