@@ -1,8 +1,8 @@
 """Graph jobs over the contribution network, as iterative DataFrame plans.
 
-Both jobs keep the graph as edge DataFrames and iterate with joins and aggregates;
-only scalars (a convergence test, a rank total) reach the driver.  The per-node state is
-checkpointed every iteration to the session's checkpoint folder, so the lineage, and a
+The graph is a table of edges, and the jobs iterate with joins and aggregates until
+nothing changes; only scalars (a convergence test, a rank total) reach the driver.  The
+state of every step is written to the session's checkpoint folder, so the lineage, and a
 lost executor's recomputation, stay one step long.
 """
 
@@ -12,91 +12,109 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.operators.contributions import counted_contributions
-from cardlake.session import checkpoint_root
+from cardlake.session import job_folder
 
 
-def collaborator_components(log: DataFrame, accounts: DataFrame, max_iterations: int = 200) -> DataFrame:
+def _landed(df: DataFrame, name: str) -> DataFrame:
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """The connected component of every linked node, named by its smallest node.
+
+    ``edges`` has two columns of node ids; the result has ``node`` and ``component``, with a
+    row for each node that is linked to another one.  Large-star and small-star steps
+    alternate until the edges no longer change.  Each links nodes to the smallest node they
+    know of, so a long chain halves with each step and a hub keeps one edge per neighbour.
+    """
+    a, b = edges.columns
+    links = edges.select(F.greatest(a, b).cast("bigint").alias("high"), F.least(a, b).cast("bigint").alias("low"))
+    links = _landed(links.where("high != low").distinct(), "component_links")
+    before = None
+    while True:
+        ends = links.select(F.col("high").alias("at"), F.col("low").alias("to")).union(links.select("low", "high"))
+        smallest = ends.groupBy("at").agg(F.min("to").alias("least")).select(F.col("at").alias("low"), F.least("at", "least").alias("least"))
+        large = links.join(smallest, "low").select("high", F.col("least").alias("low")).distinct()
+        lowest = large.groupBy("high").agg(F.min("low").alias("least"))
+        small = large.join(lowest, "high").where("low != least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+        links = _landed(small.union(lowest).distinct(), "component_links")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(links.select("low", "low").distinct())
+
+
+def collaborator_components(log: DataFrame, accounts: DataFrame) -> DataFrame:
     """Connected components of accounts linked through shared repositories.
 
-    The graph is kept bipartite (account - repository), so a popular repository adds
-    one edge per contributor instead of one per pair of contributors.  Labels (the
-    smallest account id reachable) flow account -> repository -> account until no
-    account label changes.
+    A repository links each of its contributors to the smallest one, so a popular
+    repository adds one edge per contributor instead of one per pair of contributors.
     """
-    spark = log.sparkSession
-    checkpoint_root(spark)
-    edges = (
+    members = _landed(
         counted_contributions(log)
         .filter(F.col("repo_id").isNotNull())
         .select(F.col("user_id").alias("account_id"), "repo_id")
-        .join(accounts.select("account_id"), "account_id", "left_semi")
         .distinct()
-        .checkpoint(eager=True)
+        .join(accounts.select("account_id"), "account_id", "left_semi"),
+        "repository_members",
     )
-    labels = edges.select("account_id").distinct().withColumn("label", F.col("account_id")).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        repo_label = edges.join(labels, "account_id").groupBy("repo_id").agg(F.min("label").alias("rl"))
-        proposed = edges.join(repo_label, "repo_id").groupBy("account_id").agg(F.min("rl").alias("pl"))
-        new = labels.join(proposed, "account_id", "left").select(
-            "account_id", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
-        )
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "account_id").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "account_id", F.col("label").alias("component_id"), "component_size"
+    first = members.groupBy("repo_id").agg(F.min("account_id").alias("first_id"))
+    labels = component_labels(members.join(first, "repo_id").select("account_id", "first_id"))
+    labels = (
+        members.select("account_id").distinct()
+        .join(labels, F.col("account_id") == F.col("node"), "left")
+        .select("account_id", F.coalesce("component", "account_id").alias("component_id"))
     )
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("account_id", "component_id", "component_size")
 
 
 def account_influence_rank(log: DataFrame, repositories: DataFrame, accounts: DataFrame, damping: float = 0.85,
-                           tolerance: float = 1e-10, max_iterations: int = 500) -> DataFrame:
+                           tolerance: float = 1e-6) -> DataFrame:
     """PageRank over accounts: contributors point at the owners of the repositories they
     contribute to, weighted by contribution count; dangling rank and teleport are
-    spread uniformly.  Iterates until the largest relative change is below
-    ``tolerance``."""
-    spark = log.sparkSession
-    checkpoint_root(spark)
-    nodes = accounts.select("account_id").distinct().checkpoint(eager=True)
+    spread uniformly.  Iterates until no rank can be further than ``tolerance``, relative
+    to its value, from the limit."""
+    nodes = _landed(accounts.select("account_id").distinct(), "rank_nodes")
     n = nodes.count()
     owners = repositories.filter(F.col("owner_id").isNotNull()).select("repo_id", F.col("owner_id").alias("dst"))
     weighted = (
         counted_contributions(log)
         .filter(F.col("repo_id").isNotNull())
-        .select(F.col("user_id").alias("src"), "repo_id")
+        .groupBy(F.col("user_id").alias("src"), "repo_id")
+        .agg(F.count(F.lit(1)).alias("n"))
         .join(owners, "repo_id")
         .filter(F.col("src") != F.col("dst"))
         .join(nodes.select(F.col("account_id").alias("src")), "src", "left_semi")
         .join(nodes.select(F.col("account_id").alias("dst")), "dst", "left_semi")
         .groupBy("src", "dst")
-        .agg(F.count(F.lit(1)).alias("w"))
+        .agg(F.sum("n").alias("w"))
     )
+    weighted = _landed(weighted, "rank_weights")
     out_w = weighted.groupBy("src").agg(F.sum("w").alias("total_w"))
     edges = weighted.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p"))
-    edges = edges.checkpoint(eager=True)
+    edges = _landed(edges, "rank_edges")
     has_out = out_w.select(F.col("src").alias("account_id"), F.lit(True).alias("has_out"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).join(has_out, "account_id", "left").checkpoint(eager=True)
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).join(has_out, "account_id", "left")
+    ranks = _landed(ranks, "ranks")
     dangling = ranks.filter(F.col("has_out").isNull()).agg(F.sum("rank").alias("dm")).first()["dm"] or 0.0
-    for _ in range(max_iterations):
+    while True:
         inflow = (
             edges.join(ranks.select(F.col("account_id").alias("src"), "rank"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
-        new = (
+        new = _landed(
             ranks.join(inflow.withColumnRenamed("dst", "account_id"), "account_id", "left")
             .select(
                 "account_id", "has_out", F.col("rank").alias("old"),
                 ((1.0 - damping) / n + damping * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling / n)))
                 .alias("rank"),
-            )
-            .checkpoint(eager=True)
+            ),
+            "ranks",
         )
         # One pass gives both the convergence test and the next step's dangling mass.
         stats = new.agg(
@@ -105,9 +123,8 @@ def account_influence_rank(log: DataFrame, repositories: DataFrame, accounts: Da
         ).first()
         ranks = new.drop("old")
         dangling = stats["dm"] or 0.0
-        if stats["d"] is not None and stats["d"] < tolerance:
+        # What is left of the way shrinks by the damping factor with each step.
+        if stats["d"] is None or stats["d"] < tolerance * (1 - damping):
             break
-    else:
-        raise RuntimeError("PageRank did not converge")
     total = ranks.agg(F.sum("rank").alias("s")).first()["s"]
     return ranks.select("account_id", (F.col("rank") / F.lit(total)).alias("rank"))
