@@ -18,6 +18,7 @@ from cardlake.llm.quality_rules import judge_documents
 from cardlake.llm.tables import read_text_table
 from cardlake.llm.token_files import read_token_files, write_token_files
 from cardlake.llm.url_filter import HostRule, filter_urls
+from cardlake.llm.vector_links import link_vectors
 from cardlake.session import job_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -25,6 +26,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
 GOOD_SCORE = 0.7
+MIN_COSINE = 0.93
 
 # Wanted shares of words by language.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
@@ -97,3 +99,8 @@ def language_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     m = F.col(mix)
     shares = [m.posteriors[i].alias(f"p_{name}") for i, name in enumerate(LANGUAGE_SHARES)]
     return rated.select("doc_id", m.n_words.alias("n_words"), *shares, m.rate.alias("rate"), domain_mix.copies(m.rate, F.col("doc_id"), F.col("text")).alias("copies"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's near duplicates within its label: their number and their group."""
+    return link_vectors(read_text_table(spark, folder, "embeddings"), MIN_COSINE)
