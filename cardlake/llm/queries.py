@@ -15,6 +15,7 @@ from cardlake.llm.byte_pair import BytePairTokenizer
 from cardlake.llm.compression_classifier import quality_score, train_classifier
 from cardlake.llm import domain_mix
 from cardlake.llm.quality_rules import judge_documents
+from cardlake.llm.shingle_join import document_groups
 from cardlake.llm.tables import read_text_table
 from cardlake.llm.token_files import read_token_files, write_token_files
 from cardlake.llm.url_filter import HostRule, filter_urls
@@ -104,3 +105,8 @@ def language_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's near duplicates within its label: their number and their group."""
     return link_vectors(read_text_table(spark, folder, "embeddings"), MIN_COSINE)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, by sets of four-word shingles."""
+    return document_groups(read_text_table(spark, folder, "documents"), size=4, percent=85)

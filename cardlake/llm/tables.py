@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardlake.session import job_folder
 
@@ -27,3 +28,14 @@ def fresh_name(df: DataFrame, base: str) -> str:
     while name.lower() in taken:
         name = f"{name}_"
     return name
+
+
+# Keys of this number of rows fit any executor's memory; longer lists are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
+
+
+def where_in(df: DataFrame, keys: DataFrame, key: str, keep: bool = True) -> DataFrame:
+    """The rows of ``df`` whose integer ``key`` is (or, without ``keep``, isn't) in ``keys``.
+    A short list is broadcast, so that the rows stay where they are."""
+    few = keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
+    return df.join(F.broadcast(keys) if few else keys, key, "left_semi" if keep else "left_anti")
