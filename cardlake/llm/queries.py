@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cardlake.llm.byte_pair import BytePairTokenizer
 from cardlake.llm.compression_classifier import quality_score, train_classifier
 from cardlake.llm import domain_mix
+from cardlake.llm.line_dedup import remove_repeated_lines
 from cardlake.llm.quality_rules import judge_documents
 from cardlake.llm.shingle_join import document_groups
 from cardlake.llm.tables import read_text_table
@@ -110,3 +111,9 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates, by sets of four-word shingles."""
     return document_groups(read_text_table(spark, folder, "documents"), size=4, percent=85)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the lines that no earlier line resembles."""
+    docs = read_text_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs)[0]

@@ -34,8 +34,12 @@ def fresh_name(df: DataFrame, base: str) -> str:
 BROADCAST_KEYS = 1_000_000
 
 
+def few_keys(keys: DataFrame) -> DataFrame:
+    """Marks a table for broadcasting if it is short enough; else it is joined by a shuffle."""
+    return F.broadcast(keys) if keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS else keys
+
+
 def where_in(df: DataFrame, keys: DataFrame, key: str, keep: bool = True) -> DataFrame:
     """The rows of ``df`` whose integer ``key`` is (or, without ``keep``, isn't) in ``keys``.
     A short list is broadcast, so that the rows stay where they are."""
-    few = keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
-    return df.join(F.broadcast(keys) if few else keys, key, "left_semi" if keep else "left_anti")
+    return df.join(few_keys(keys), key, "left_semi" if keep else "left_anti")
