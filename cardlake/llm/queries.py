@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cardlake.llm.byte_pair import BytePairTokenizer
 from cardlake.llm.compression_classifier import quality_score, train_classifier
 from cardlake.llm import domain_mix
+from cardlake.llm.language_model import score_texts
 from cardlake.llm.line_dedup import remove_repeated_lines
 from cardlake.llm.quality_rules import judge_documents
 from cardlake.llm.shingle_join import document_groups
@@ -117,3 +118,13 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document with the lines that no earlier line resembles."""
     docs = read_text_table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs)[0]
+
+
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a unigram and a maximum-entropy model.  A tenth
+    of the documents is held out of training."""
+    docs = read_text_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    scored, name = score_texts(docs.withColumn("held_out", held_out), ~F.col("held_out"))
+    m = F.col(name)
+    return scored.drop("text").select("doc_id", "held_out", m.n_tokens.alias("n_tokens"), m.n_known.alias("n_known"), m.train_tokens.alias("train_tokens"), m.unigram_score.alias("base_score"), m.score.alias("score"))
