@@ -142,30 +142,34 @@ class BytePairCodec:
                 out.extend(map(self.pieces.__getitem__, pieces))
         return b"".join(out)
 
+    def is_odd(self, text: str) -> bool:
+        """Whether a text must be split as a whole."""
+        return "\0" in text or any(s in text for s in self.special) or _OTHER_SCRIPTS.search(text) is not None
+
     def encode_slice(self, texts: list[str]) -> list[bytes]:
         """Most texts have single spaces only, so that the chunks between them can be
         looked up; a chunk of None marks texts that are split as a whole."""
-        if len(self.pieces) > CACHE_ENTRIES or len(self.chunks) > CACHE_ENTRIES:
-            self.pieces, self.chunks = {}, {}
+        if len(self.pieces) > CACHE_ENTRIES:
+            self.pieces = {}
+        if len(self.chunks) > CACHE_ENTRIES:
+            self.chunks = {}
         # A text's first chunk has no space before it; "\0" tells it from the others.
-        cut = [("\0" + t).split(" ") for t in texts]
-        new = {c for chunks in cut for c in chunks if c not in self.chunks}
-        specials = tuple(self.special)
+        cut = [None if self.is_odd(t) else ("\0" + t).split(" ") for t in texts]
+        new = set().union(*filter(None, cut)).difference(self.chunks)
         plain: dict[str, list[str]] = {}
         for c in new:
-            own = c[1:] if c[:1] == "\0" else " " + c
-            if c != "\0" and (own[-1:].isspace() or "\0" in own or _OTHER_SCRIPTS.search(c) or any(s in c for s in specials)):
-                self.chunks[c] = None
-            elif c == "\0":
+            if c == "\0":
                 self.chunks[c] = b""
+            elif not c or c[-1].isspace():
+                self.chunks[c] = None
             else:
-                plain[c] = _SPLIT.findall(own)
+                plain[c] = _SPLIT.findall(c[1:] if c[0] == "\0" else " " + c)
         self.learn({p for pieces in plain.values() for p in pieces})
         for c, pieces in plain.items():
             self.chunks[c] = b"".join(map(self.pieces.__getitem__, pieces))
         out = []
         for text, chunks in zip(texts, cut):
-            found = list(map(self.chunks.__getitem__, chunks))
+            found = [None] if chunks is None else list(map(self.chunks.__getitem__, chunks))
             out.append(self.encode_exactly(text) if None in found else b"".join(found))
         return out
 
@@ -212,7 +216,15 @@ class BytePairTokenizer:
             codec = codec_of(config)
             return pa.array([codec.decode(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else []) for x in ids], pa.string())
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+        def both(texts: pa.Array) -> pa.Array:
+            codec = codec_of(config)
+            found = codec.encode(texts.to_pylist())
+            bounds = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
+            decoded = pa.array([codec.decode(np.frombuffer(x, dtype=np.int32).tolist()) for x in found], pa.string())
+            return pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(found), dtype=np.int32)), decoded], ["ids", "decoded"])
+
+        self._encode, self._decode, self._both = encode, decode, both
 
     def encode(self, text: Column) -> Column:
         """The token ids of each text."""
@@ -221,3 +233,8 @@ class BytePairTokenizer:
     def decode(self, ids: Column) -> Column:
         """The text of each list of ids."""
         return self._decode(ids)
+
+    def encode_and_decode(self, text: Column) -> Column:
+        """A struct of the ``ids`` of each text and the text ``decoded`` from them, in one pass:
+        as two calls, Spark would encode twice."""
+        return self._both(text)

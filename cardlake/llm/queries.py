@@ -50,8 +50,7 @@ def tokenizer_path(name: str) -> str:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     tokenizer = BytePairTokenizer(spark, tokenizer_path(BYTE_TOKENIZER))
-    docs = read_text_table(spark, folder, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    docs = docs.withColumn("decoded", tokenizer.decode(F.col("ids")))
+    docs = read_text_table(spark, folder, "documents").select("doc_id", tokenizer.encode_and_decode(F.col("text")).alias("found")).select("doc_id", "found.*")
     return docs.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
