@@ -16,8 +16,8 @@ SPACE = r"[^\x20\x09-\x0D]+"
 
 
 def as_pattern(glob):
-    parts = re.split(r"(\*\*|\*)", glob)
-    return re.compile("".join({"**": "(?s:.*)", "*": "[^/]*"}.get(p, re.escape(p)) for p in parts).encode() if "" else "".join({"**": "(?s:.*)", "*": "[^/]*"}.get(p, re.escape(p)) for p in parts))
+    kinds = {"**": "(?s:.*)", "*": "[^/]*"}
+    return re.compile("".join(kinds.get(p, re.escape(p)) for p in re.split(r"(\*\*|\*)", glob)))
 
 
 def test_automaton_equals_regular_expressions():
@@ -34,7 +34,7 @@ def test_automaton_equals_regular_expressions():
 def test_url_rules(spark):
     rules = [HostRule("org", "/", "allow"), HostRule("example.org", "/en/1", "block"), HostRule("com", "/de/", "block")]
     cases = {
-        "http://a.example.org/en/12?x=1": ("a.example.org", "/en/12", "org".replace("org", "example.org/en/1"), "block"),
+        "http://a.example.org/en/12?x=1": ("a.example.org", "/en/12", "example.org/en/1", "block"),
         "HTTPS://WWW.Example.ORG/en/2": ("www.example.org", "/en/2", "org/", "allow"),
         "http://example.org": ("example.org", "", None, "allow"),
         "http://notexample.org/en/1": ("notexample.org", "/en/1", "org/", "allow"),
