@@ -78,13 +78,13 @@ class Tokens:
         c = self.classes.astype(np.uint64)
         c1, c2, c3 = back(c, 1), back(c, 2), back(c, 3)
         seeds = [back(self.hashes, 1), c1 * np.uint64(65537) + c2, back(self.hashes, 2), c2 * np.uint64(65537) + c3, back(self.hashes, 3)]
-        return np.stack([(mix(s + np.uint64((i + 1) * 0x9E3779B97F4A7C15 % 2**64)) & np.uint64(BUCKETS - 1)).astype(np.int32) for i, s in enumerate(seeds)])
+        return np.stack([(mix(s + np.uint64((i + 1) * 0x9E3779B97F4A7C15 % 2**64)) & np.uint64(BUCKETS - 1)).astype(np.int16) for i, s in enumerate(seeds)])
 
 
 def class_probabilities(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    z = weights[features[0]] + bias
+    z = np.take(weights, features[0], axis=0) + bias
     for f in features[1:]:
-        z += weights[f]
+        z += np.take(weights, f, axis=0)
     z -= z.max(axis=1, keepdims=True)
     np.exp(z, out=z)
     z /= z.sum(axis=1, keepdims=True)
@@ -102,7 +102,7 @@ def train(weights: np.ndarray, strength: np.ndarray, bias: np.ndarray, tokens: T
             order = np.argsort(own, kind="stable")
             own = own[order]
             starts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-            total = np.add.reduceat(slope[order], starts, axis=0)
+            total = np.add.reduceat(np.take(slope, order, axis=0), starts, axis=0)
             row = own[starts]
             strength[row] += (total**2).sum(axis=1)
             weights[row] -= RATE * total / np.sqrt(strength[row, None] + 1)
