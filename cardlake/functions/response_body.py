@@ -65,7 +65,9 @@ def parse_columns(body: Column) -> dict[str, Column]:
     struct and whether the text is exactly one JSON value."""
     return {
         PARSED: F.from_json(body, BODY_SCHEMA, JSON_OPTIONS),
-        SINGLE: F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2,
+        # An array that closes inside the body has the same length with and without more.
+        SINGLE: (F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2)
+        & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1),
     }
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,18 @@ def trim_ws(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITE_SPACE))
 
 
+@lru_cache
+def _folded_letters() -> tuple[str, str]:
+    """Single letters whose case folding isn't their lower case, such as the long s, and what
+    they fold to."""
+    pairs = [(c, c.casefold()) for c in map(chr, range(0x80, 0x10000)) if len(c.casefold()) == 1 and c.casefold() != c.lower()]
+    return "".join(a for a, _ in pairs), "".join(b for _, b in pairs)
+
+
 def fold(col: Column) -> Column:
-    """Trimmed and case-folded text, for case-insensitive matching."""
-    return F.lower(trim_ws(col))
+    """Trimmed and case-folded text, for case-insensitive matching.  Each letter folds to one
+    letter, so that a sharp s doesn't match a double s."""
+    return F.translate(F.lower(trim_ws(col)), *_folded_letters())
 
 
 def xml_escape(col: Column) -> Column:

@@ -57,11 +57,6 @@ def utc_month(col: Column) -> Column:
     return F.trunc(utc_day(col), "MM")
 
 
-def utc_hour_start(col: Column) -> Column:
-    """Start of the UTC clock hour holding a timestamp."""
-    return F.timestamp_micros(floor_micros(col, MICROS_PER_HOUR))
-
-
 def day_start(day: Column) -> Column:
     """Midnight UTC at the start of a date."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400)

@@ -135,13 +135,11 @@ def cohort_leaderboard(cohort_members, accounts, log, start, end, k: int = 10) -
 
 def cohort_period_totals(cohort_members, accounts, log, report_periods) -> DataFrame:
     """Per cohort and report period: members, active members and summed metrics."""
-    from cardlake.operators.common import bounded_broadcast, with_periods
+    from cardlake.operators.common import in_periods, with_periods
 
     members = cohort_membership(cohort_members, accounts)
-    periods = bounded_broadcast(report_periods.select("period_id", "label", "start_at", "end_at"))
-    counted = counted_contributions(log)
     per_user = (
-        counted.join(periods, (F.col("occurred_at") >= F.col("start_at")) & (F.col("occurred_at") < F.col("end_at")))
+        in_periods(counted_contributions(log), report_periods)
         .groupBy("period_id", "user_id")
         .agg(commits_metric(), prs_metric(), issues_metric(), F.count(F.lit(1)).alias("total_contributions"))
         .withColumnRenamed("user_id", "account_id")
@@ -323,12 +321,10 @@ def activity_share_by_account_type(log: DataFrame, accounts: DataFrame) -> DataF
 
 def top_repositories_per_period(log, repositories, report_periods, k: int = 10) -> DataFrame:
     """The k most active repositories of every report period."""
-    from cardlake.operators.common import bounded_broadcast
+    from cardlake.operators.common import in_periods
 
-    periods = bounded_broadcast(report_periods.select("period_id", "start_at", "end_at"))
-    counted = counted_contributions(log).filter(F.col("repo_id").isNotNull())
     per_repo = (
-        counted.join(periods, (F.col("occurred_at") >= F.col("start_at")) & (F.col("occurred_at") < F.col("end_at")))
+        in_periods(counted_contributions(log).filter(F.col("repo_id").isNotNull()), report_periods)
         .groupBy("period_id", "repo_id")
         .agg(F.count(F.lit(1)).alias("contributions"), F.count_distinct("user_id").alias("contributors"))
     )
@@ -445,7 +441,7 @@ def activity_sessions(log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
         .withColumn("prev", F.coalesce(F.col("prev_t"), F.col("prev_last")))
         .withColumn("starts", F.col("prev").isNull() | (F.col("t") - F.col("prev") >= gap))
         .withColumn("start_here", F.when(F.col("starts"), F.col("t")))
-        .withColumn("start_in_day", F.max("start_here").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("start_in_day", F.max("start_here").over(in_day))
     )
     day_start_max = flagged.groupBy("user_id", "day").agg(F.max("start_here").alias("day_last_start"))
     carried = day_start_max.select(
@@ -569,12 +565,9 @@ def repository_bus_factor(log: DataFrame, start, end) -> DataFrame:
 def period_steps(report_periods: DataFrame) -> DataFrame:
     """(period_id, previous_period_id) for each report period that directly follows
     another of the same calendar length: the previous one ends exactly where it starts
-    and spans the same number of months (2024 then 2025, H1 then H2, Q1 then Q2).
-    Periods are a small dimension, so both sides are broadcast after a size check."""
-    from cardlake.operators.common import bounded_broadcast
-
+    and spans the same number of months (2024 then 2025, H1 then H2, Q1 then Q2)."""
     span = F.months_between(F.col("end_at"), F.col("start_at"))
-    periods = bounded_broadcast(report_periods.select("period_id", "start_at", "end_at", span.alias("span")))
+    periods = report_periods.select("period_id", "start_at", "end_at", span.alias("span"))
     cur, prev = periods.alias("cur"), periods.alias("prev")
     return cur.join(
         prev, (F.col("prev.end_at") == F.col("cur.start_at")) & (F.col("prev.span") == F.col("cur.span"))
@@ -590,13 +583,11 @@ def cohort_period_ranks(cohort_members, accounts, log, report_periods) -> DataFr
     each member reads its rank back by a join on its level.  A large cohort, most of whose
     members tie at zero, is therefore never sorted member by member in one task.
     """
-    from cardlake.operators.common import bounded_broadcast, with_periods
+    from cardlake.operators.common import in_periods, with_periods
 
     members = cohort_membership(cohort_members, accounts)
-    periods = bounded_broadcast(report_periods.select("period_id", "start_at", "end_at"))
     per_user = (
-        counted_contributions(log)
-        .join(periods, (F.col("occurred_at") >= F.col("start_at")) & (F.col("occurred_at") < F.col("end_at")))
+        in_periods(counted_contributions(log), report_periods)
         .groupBy("period_id", "user_id")
         .agg(F.count(F.lit(1)).alias("total_contributions"))
         .withColumnRenamed("user_id", "account_id")
@@ -627,36 +618,20 @@ def card_rank_movement(cohort_members, accounts, log, report_periods) -> DataFra
     ranks, and rank_change = previous_rank - rank (positive when the member moved up).
     The ranks are computed once: each rank row is emitted in its role as the current
     period of every step ending in it and as the previous period of every step starting
-    from it, and one aggregate keyed by (cohort, member, step) pairs the two roles.  The
-    steps come from the size-checked periods table as a literal map, so no join is
-    planned for them.
+    from it, and one aggregate keyed by (cohort, member, step) pairs the two roles.
     """
-    from cardlake.operators.common import BROADCAST_ROW_LIMIT
-
-    steps = period_steps(report_periods).limit(BROADCAST_ROW_LIMIT + 1).collect()
-    if len(steps) > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"more than {BROADCAST_ROW_LIMIT} period steps")
-    pairs = sorted((r["period_id"], r["previous_period_id"]) for r in steps)
-    step_type = "array<struct<period_id:bigint,previous_period_id:bigint,is_current:boolean>>"
-    roles_of: dict[int, list] = {}
-    for cur, prev in pairs:
-        roles_of.setdefault(cur, []).append((cur, prev, True))
-        roles_of.setdefault(prev, []).append((cur, prev, False))
-    role_lookup = F.create_map(*[
-        item
-        for pid, roles in sorted(roles_of.items())
-        for item in (
-            F.lit(pid).cast("bigint"),
-            F.array(*[F.struct(F.lit(c).cast("bigint").alias("period_id"),
-                               F.lit(p).cast("bigint").alias("previous_period_id"),
-                               F.lit(is_cur).alias("is_current")) for c, p, is_cur in roles]).cast(step_type),
-        )
-    ]) if roles_of else F.lit(None).cast(f"map<bigint,{step_type}>")
+    steps = period_steps(report_periods)
+
+    def role(period: str, is_current: bool) -> DataFrame:
+        step = F.struct("period_id", "previous_period_id", F.lit(is_current).alias("is_current"))
+        return steps.select(F.col(period).alias("period_id"), step.alias("step"))
+
+    roles_of = role("period_id", True).union(role("previous_period_id", False))
 
     ranks = cohort_period_ranks(cohort_members, accounts, log, report_periods)
-    roles = ranks.select(
+    roles = ranks.join(roles_of, "period_id").select(
         "cohort", "account_id", "login", "label", "total_contributions", "rank",
-        F.explode(role_lookup[F.col("period_id")]).alias("step"),
+        "step",
     )
     is_cur = F.col("step.is_current")
 

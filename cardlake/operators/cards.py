@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cardlake.functions.kinds import CONTRIBUTED_KINDS, ISSUE_CODE, PR_CODE, COMMIT_CODE, code_of
-from cardlake.operators.common import bounded_broadcast, with_periods
+from cardlake.operators.common import in_periods, with_periods
 from cardlake.operators.contributions import counted_contributions
 
 METRICS = ("total_stars", "total_commits", "total_prs", "total_issues", "contributed_to", "total_contributions")
@@ -150,13 +150,13 @@ def cohort_cards(cohort_members, accounts, repositories, log, cohort, start, end
 def single_login_card(accounts, repositories, log, login: str, start, end, repo_limit=DEFAULT_REPO_LIMIT):
     """The card of one login (exact match), or no row.
 
-    The login filter is applied to accounts and, through the user id, to the
-    contributions before aggregation, so only that user's rows reach the shuffles.  The
-    whole log is read; nothing is sampled.
+    A contribution counts for the user of its first delivery, so all deliveries of the
+    contributions that name this user are taken, whomever they name.
     """
     account = accounts.filter(F.col("login") == F.lit(login)).select("account_id", "login")
     ids = account.select(F.col("account_id").alias("user_id"))
-    user_log = log.join(ids, "user_id", "left_semi")
+    named = log.join(ids, "user_id", "left_semi").select("contribution_id").distinct()
+    user_log = log.join(named, "contribution_id", "left_semi")
     owner_repos = repositories.join(ids.withColumnRenamed("user_id", "owner_id"), "owner_id", "left_semi")
     return cards_for_accounts(account, owner_repos, user_log, start, end, repo_limit)
 
@@ -164,19 +164,11 @@ def single_login_card(accounts, repositories, log, login: str, start, end, repo_
 def period_cards(report_periods, accounts, repositories, log, repo_limit=DEFAULT_REPO_LIMIT) -> DataFrame:
     """Cards of every account in every report period, in one job.
 
-    Each counted contribution is matched to the periods containing it with a range join
-    against the periods table (broadcast after a row-count check), then one aggregate keyed
-    by (period, user) computes all activity metrics.  The result is by definition one row
-    per account and period, so accounts are paired with every period; the periods side
-    is a size-checked dimension table, never a data-sized one.
+    Each counted contribution is matched to the periods containing it, then one aggregate
+    keyed by (period, user) computes all activity metrics.  The result is by definition one
+    row per account and period, so accounts are paired with every period.
     """
-    periods = bounded_broadcast(report_periods.select("period_id", "label", "start_at", "end_at"))
-    counted = counted_contributions(log)
-    in_periods = counted.join(
-        periods.select("period_id", "start_at", "end_at"),
-        (F.col("occurred_at") >= F.col("start_at")) & (F.col("occurred_at") < F.col("end_at")),
-    )
-    activity = in_periods.groupBy("period_id", "user_id").agg(
+    activity = in_periods(counted_contributions(log), report_periods).groupBy("period_id", "user_id").agg(
         commits_metric(), prs_metric(), issues_metric(), contributed_to_metric(), total_contributions_metric()
     )
     stars = total_stars(repositories, repo_limit).withColumnRenamed("owner_id", "account_id")

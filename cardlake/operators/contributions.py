@@ -78,13 +78,6 @@ def daily_activity(log: DataFrame) -> DataFrame:
     )
 
 
-def canonical_deliveries(log: DataFrame) -> DataFrame:
-    """Deliveries with the canonical kind and a validity flag for landing."""
-    return log.withColumn("canonical", canonical_kind(F.col("kind"))).withColumn(
-        "is_valid", F.col("occurred_at").isNotNull() & F.col("canonical").isNotNull()
-    )
-
-
 def invalid_reason(kind: Column, occurred_at: Column) -> Column:
     """Why a delivery cannot land, or null when it can."""
     return (
@@ -133,7 +126,6 @@ __all__ = [
     "counted_contributions",
     "contributions_in_period",
     "daily_activity",
-    "canonical_deliveries",
     "invalid_reason",
     "ingest_contributions",
 ]

@@ -23,9 +23,7 @@ from cardlake.functions.response_body import (
     parse_columns,
 )
 from cardlake.operators.cards import METRICS
-from cardlake.operators.common import spread_for_cores
 
-OUTCOMES = ("transport_error", "http_error", "rate_limited", "malformed", "api_error", "ok")
 FAILURES_BEFORE_DECODING = ("transport_error", "malformed")
 
 
@@ -37,7 +35,7 @@ def decoded(responses: DataFrame) -> DataFrame:
     generator: the optimizer cannot push a later filter on an outcome below a generator,
     so filters are evaluated on decoded columns instead of re-parsing the body.
     """
-    parsed = spread_for_cores(responses).select(
+    parsed = responses.select(
         "*", *[c.alias(name) for name, c in parse_columns(F.col("body")).items()]
     )
     cols = decode_columns(F.col("body"), F.col(PARSED), F.col(SINGLE))
@@ -122,7 +120,7 @@ def response_stars(classified_df: DataFrame) -> DataFrame:
         card_columns({k: F.col(k) for k in ("commits", "issues", "prs", "calendar_total", "contributed_count", "stars")})[
             "total_stars"
         ].alias("total_stars"),
-        F.coalesce(F.size(F.col("stars")), F.lit(0)).cast("int").alias("node_count"),
+        F.when(F.col("stars").isNotNull(), F.size("stars")).otherwise(0).alias("node_count"),
     )
 
 

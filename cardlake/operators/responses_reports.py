@@ -27,6 +27,10 @@ def outcome_daily_summary(classified_df: DataFrame) -> DataFrame:
     )
 
 
+# The last whole second that a timestamp can hold.
+MAX_TIMESTAMP_SECONDS = (2**63 - 1) // 1_000_000
+
+
 def api_error_types(classified_df: DataFrame) -> DataFrame:
     """Error entries of api_error attempts summarised by type."""
     entries = response_errors(classified_df).join(
@@ -46,10 +50,13 @@ def rate_limit_waits(classified_df: DataFrame) -> DataFrame:
     limited = classified_df.filter(F.col("outcome") == "rate_limited")
     text = F.col("rate_limit_reset")
     digits = F.regexp_extract(text, r"(?U)^\s*([0-9]+)\s*$", 1)
-    secs = F.when(text.isNotNull() & (digits != ""), F.try_to_number(digits, F.lit("9" * 19)).cast("bigint"))
-    reset_at = F.when(secs.isNotNull(), F.timestamp_seconds(secs))
-    fetched_micros = F.unix_micros(F.col("fetched_at"))
-    wait = F.floor((secs * MICROS_PER_SECOND - fetched_micros) / MICROS_PER_SECOND).cast("bigint")
+    secs = F.when(text.isNotNull() & (digits != ""), F.expr("try_cast(_digits as bigint)"))
+    limited = limited.withColumn("_digits", digits)
+    # Each result is null when its own type can't hold it.
+    reset_at = F.when(secs <= MAX_TIMESTAMP_SECONDS, F.timestamp_seconds(F.least(secs, F.lit(MAX_TIMESTAMP_SECONDS))))
+    fetched = F.unix_seconds("fetched_at")
+    begun = F.when(F.unix_micros("fetched_at") > fetched * MICROS_PER_SECOND, 1).otherwise(0)
+    wait = secs - fetched - begun
     return limited.select(
         "attempt_id", "login", "run_date", "fetched_at", text.alias("reset_text"),
         reset_at.alias("reset_at"), F.when(secs.isNotNull(), wait).alias("wait_seconds"),

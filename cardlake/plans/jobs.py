@@ -188,14 +188,6 @@ def publish_period_card_files(period_cards_df: DataFrame, folder: str, manifest:
     return _publish(rendered, folder, manifest)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    from cardlake.session import exists
-
-    if exists(path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 # ---- merges ---------------------------------------------------------------------------
 
 DAILY_CARD_BUCKETS = 16
@@ -233,8 +225,13 @@ def merge_contribution_increment(report_periods, accounts, repositories, log_bef
     merge exact for distinct counts and idempotent, and only their (period, bucket)
     partitions are rewritten.
     """
-    touched = increment.select("user_id").distinct()
-    their_log = log_before.unionByName(increment).join(touched, "user_id", "left_semi")
+    deliveries = log_before.unionByName(increment)
+    # A new first delivery can name another user than the old one, so both are touched; and
+    # their contributions are taken with all deliveries, whomever those name.
+    delivered = increment.select("contribution_id").distinct()
+    touched = deliveries.join(delivered, "contribution_id", "left_semi").select("user_id").distinct()
+    named = deliveries.join(touched, "user_id", "left_semi").select("contribution_id").distinct()
+    their_log = deliveries.join(named, "contribution_id", "left_semi")
     their_accounts = accounts.join(touched.withColumnRenamed("user_id", "account_id"), "account_id", "left_semi")
     their_repos = repositories.join(touched.withColumnRenamed("user_id", "owner_id"), "owner_id", "left_semi")
     updates = cd.period_cards(report_periods, their_accounts, their_repos, their_log).drop("label")
@@ -246,13 +243,11 @@ def period_card_corrections(report_periods, accounts, log, grace_days: int = 1)
     """Per period and account: corrected minus published activity metrics, where the
     published card saw only deliveries landed before the period end plus the grace."""
     from cardlake.functions.kinds import COMMIT_CODE, ISSUE_CODE, PR_CODE
-    from cardlake.operators.common import bounded_broadcast
+    from cardlake.operators.common import in_periods
 
-    periods = bounded_broadcast(report_periods.select("period_id", "start_at", "end_at"))
-    counted = ct.counted_contributions(log)
-    joined = counted.join(
-        periods, (F.col("occurred_at") >= F.col("start_at")) & (F.col("occurred_at") < F.col("end_at"))
-    ).withColumn("pub", F.col("ingested_at") < F.col("end_at") + F.expr(f"INTERVAL {int(grace_days)} DAYS"))
+    # Hours, not days: a calendar day can have 23 or 25 hours in the session's time zone.
+    grace = F.expr(f"INTERVAL {24 * int(grace_days)} HOURS")
+    joined = in_periods(ct.counted_contributions(log), report_periods).withColumn("pub", F.col("ingested_at") < F.col("end_at") + grace)
     k = F.col("kind_code")
     three = k.isin(COMMIT_CODE, PR_CODE, ISSUE_CODE)
     agg = joined.groupBy("period_id", "user_id").agg(

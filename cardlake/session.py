@@ -14,12 +14,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     A cluster names a folder on shared storage there.  Only when the setting is unset (a
-    local session, as in tests) a fresh local folder is created and set.
+    local session, as in tests) a fresh local folder is created and set; a cluster without
+    one is refused, as its executors would write to separate disks.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="cardlake-")
         sc.setCheckpointDir(root)
