@@ -25,8 +25,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-CACHE_ENTRIES = 400_000
-SLICE_CHARS = 2_000_000
+CACHE_ENTRIES = 250_000
+SLICE_CHARS = 500_000
 
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Outside these blocks, libraries of different Unicode versions class some characters differently.
