@@ -81,13 +81,17 @@ def fit_classifier(texts: list[str], labels: list[str], domains: list[str], step
 
 def train_classifier(labelled: DataFrame, domain: str, domains: list[str], key: str = "doc_id", text: str = "text", texts_per_domain: int = TEXTS_PER_DOMAIN) -> DomainClassifier:
     """Learn from at most ``texts_per_domain`` texts of each domain, chosen by a hash of
-    their keys."""
-    rows = labelled.select(F.col(key).alias("_key"), F.col(domain).alias("_domain")).where(F.col("_domain").isin(domains) & F.col("_key").isNotNull())
-    place = F.row_number().over(Window.partitionBy("_domain").orderBy(F.xxhash64("_key", F.lit(11)), "_key"))
-    chosen = rows.withColumn("_place", place).where(F.col("_place") <= texts_per_domain).select("_key").distinct()
-    # The chosen keys are at most texts_per_domain for each domain.
+    their keys.  Of rows with the same key and domain, the lowest text counts."""
     own = labelled.select(F.col(key).alias("_key"), F.col(domain).alias("_domain"), F.col(text).alias("_text"))
-    sample = own.join(F.broadcast(chosen), "_key").where(F.col("_domain").isin(domains) & F.col("_text").isNotNull()).collect()
+    own = own.where(F.col("_domain").isin(domains) & F.col("_key").isNotNull())
+    keys = own.select("_key", "_domain", F.xxhash64("_key", F.lit(11)).alias("_hash"))
+    # Low hashes, of twice as many keys as are wanted: only these few are ranked.
+    sizes = keys.groupBy("_domain").agg(F.approx_count_distinct("_key").alias("_keys"))
+    low = keys.join(F.broadcast(sizes), "_domain").where((F.col("_hash") / 2.0**64 + 0.5) * F.col("_keys") <= 2 * texts_per_domain + 100)
+    place = F.row_number().over(Window.partitionBy("_domain").orderBy("_hash", "_key"))
+    chosen = low.select("_key", "_domain", "_hash").distinct().withColumn("_place", place).where(F.col("_place") <= texts_per_domain).select("_key", "_domain")
+    # The chosen keys are at most texts_per_domain for each domain.
+    sample = own.where(F.col("_text").isNotNull()).join(F.broadcast(chosen), ["_key", "_domain"]).groupBy("_key", "_domain").agg(F.min("_text").alias("_text")).collect()
     sample.sort(key=lambda r: (str(r._key), r._text))
     return fit_classifier([r._text for r in sample], [r._domain for r in sample], domains)
 
