@@ -2,8 +2,8 @@
 
 Vectors are unit length after normalising.  Each belongs to the inverted list of its
 nearest coarse centroid and carries short codes of what is left, one for each subspace.  A
-vector searches its own list and all lists that a vector within reach could belong to.  In
-a list, table look-ups of the codes give a distance, which can be off by the code's known
+vector searches its own list and all lists whose border is within half the greatest distance
+of a link: of two linked vectors in different lists, one at least is so near.  In a list, table look-ups of the codes give a distance, which can be off by the code's known
 error at most; pairs that may be close enough are compared by exact cosine.
 
 Equal vectors form one class and are searched once.  Only vectors with equal labels are
@@ -32,9 +32,8 @@ LIST_ROWS = 4096
 MAX_LISTS = 4096
 SUBSPACES = 8
 CODES = 256
-# A close vector can lie beyond the border between two lists by its whole distance, but in
-# many dimensions only a small part of it points that way: this many standard deviations.
-SPREAD = 4.0
+# Border distances that differ by less are computed again, in the way that is equal everywhere.
+ROUNDING = 1e-6
 
 
 def kmeans(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
@@ -78,6 +77,13 @@ class Quantiser:
             codes.append(near)
         return home, np.stack(codes, axis=1).astype(np.uint8), np.sqrt(error), beyond
 
+    def to_border(self, x: np.ndarray, home: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Each vector's distance from the border between its own and another list; equal for
+        equal vectors, whatever others are computed with them."""
+        own, far = self.centers[home], self.centers[other]
+        across = own - far
+        return np.einsum("ij,ij->i", x - (own + far) / 2, across) / np.maximum(np.linalg.norm(across, axis=1), 1e-12)
+
     def distances(self, queries: np.ndarray, place: int, codes: np.ndarray) -> np.ndarray:
         """Distances of queries to coded members of a list, by table look-up."""
         total = np.zeros((len(queries), len(codes)), dtype=np.float32)
@@ -116,16 +122,18 @@ def link_vectors(vectors: DataFrame, threshold: float, vec_id: str = "vec_id", e
         quantisers[dim] = Quantiser.fit(x, max(1, min(MAX_LISTS, n // LIST_ROWS)))
     shared = spark.sparkContext.broadcast(quantisers)
     distance = float(np.sqrt(max(2 - 2 * threshold, 0))) + 1e-6
+    reach = distance / 2
 
     def index(batches):
         for batch in batches:
             dims = batch.column("_dim").to_numpy(zero_copy_only=False)
             for dim in np.unique(dims).tolist():
                 part = batch.filter(pa.array(dims == dim))
-                home, codes, error, beyond = shared.value[dim].encode(matrix(part.column("_v")))
-                reach = distance * min(1.0, SPREAD / np.sqrt(dim))
-                # Of two lists the vector of the earlier one searches the later one.
-                row, place = np.nonzero((beyond <= reach) & (np.arange(beyond.shape[1]) >= home[:, None]))
+                x = matrix(part.column("_v"))
+                home, codes, error, beyond = shared.value[dim].encode(x)
+                i, j = np.nonzero((np.abs(beyond - reach) <= ROUNDING) & (np.arange(beyond.shape[1]) != home[:, None]))
+                beyond[i, j] = shared.value[dim].to_border(x[i], home[i], j)
+                row, place = np.nonzero((beyond <= reach) | (np.arange(beyond.shape[1]) == home[:, None]))
                 at = np.concatenate([np.arange(len(home)), row])
                 query = np.arange(len(at)) >= len(home)
                 out = part.select(["_class", "_label", "_dim", "_n", "_v"]).take(pa.array(at))
@@ -149,7 +157,8 @@ def link_vectors(vectors: DataFrame, threshold: float, vec_id: str = "vec_id", e
         codes = np.frombuffer(b"".join(members["_codes"].to_pylist()), dtype=np.uint8).reshape(len(m), -1)
         limit = (members["_error"].to_numpy() + distance).astype(np.float32) * 1.0001
         q_id, m_id = queries["_class"].to_numpy(), members["_class"].to_numpy()
-        cross = queries["_home"].to_numpy() < place
+        home = queries["_home"].to_numpy()
+        cross = home != place
         found = []
         for lo in range(0, len(q), 256):
             near = quantiser.distances(q[lo:lo + 256], place, codes) <= limit
@@ -158,7 +167,10 @@ def link_vectors(vectors: DataFrame, threshold: float, vec_id: str = "vec_id", e
             for at in range(0, len(a), 1 << 16):
                 i, j = a[at:at + (1 << 16)] + lo, b[at:at + (1 << 16)]
                 close = np.einsum("ij,ij->i", q[i], m[j]) >= threshold
-                found.append((i[close], j[close]))
+                i, j = i[close], j[close]
+                # If both vectors search the other's list, the one of the earlier list counts.
+                once = (home[i] <= place) | (quantiser.to_border(m[j], np.full(len(j), place), home[i]) > reach)
+                found.append((i[once], j[once]))
         i, j = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, dtype=np.int64) for k in (0, 1))
         ids, at = np.unique(np.concatenate([q_id, m_id]), return_inverse=True)
         a, b = at[:len(q)][i], at[len(q):][j]
