@@ -17,10 +17,13 @@ from cardlake.llm import domain_mix
 from cardlake.llm.language_model import score_texts
 from cardlake.llm.line_dedup import remove_repeated_lines
 from cardlake.llm.quality_rules import judge_documents
+from cardlake.llm.repeats import strongest_run, with_runs
+from cardlake.llm.shards import stored_bytes, write_shards
 from cardlake.llm.shingle_join import document_groups
-from cardlake.llm.tables import read_text_table
+from cardlake.llm.tables import landed, read_text_table
 from cardlake.llm.token_files import read_token_files, write_token_files
 from cardlake.llm.url_filter import HostRule, filter_urls
+from cardlake.llm.vector_codes import encode_vectors, fit_codebooks
 from cardlake.llm.vector_links import link_vectors
 from cardlake.session import job_folder
 
@@ -34,6 +37,9 @@ MIN_COSINE = 0.93
 # Wanted shares of words by language.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 
+SHARDS = 24
+SHUFFLE_SEED = 20250101
+
 HOST_RULES = (
     HostRule("org", "/", "allow"),
     HostRule("example.org", "/es/", "block"),
@@ -127,3 +133,50 @@ def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored, name = score_texts(docs.withColumn("held_out", held_out), ~F.col("held_out"))
     m = F.col(name)
     return scored.drop("text").select("doc_id", "held_out", m.n_tokens.alias("n_tokens"), m.n_known.alias("n_known"), m.train_tokens.alias("train_tokens"), m.unigram_score.alias("base_score"), m.score.alias("score"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic word runs, its strongest one, and digests of all
+    runs and of the text without their repeats."""
+    found, name = with_runs(docs.select("doc_id", "text"))
+    runs, best = F.col(name).runs, F.col("best")
+    listed = F.concat_ws("", F.transform(runs, lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))))
+    return found.withColumn("best", strongest_run(runs)).select(
+        "doc_id",
+        F.size(runs).cast("bigint").alias("n_runs"),
+        best.start.alias("start"),
+        best.length.alias("length"),
+        best.period.alias("period"),
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2(F.col(name).collapsed, 256).alias("collapsed_sha256"),
+    )
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents in random order as shards of equal row counts, and describe each
+    from what is read back."""
+    docs = read_text_table(spark, folder, "documents")
+    written = write_shards(docs, job_folder(spark, "shards"), SHARDS, SHUFFLE_SEED)
+    text = F.coalesce("text", F.lit(""))
+    return written.table.select(
+        "doc_id",
+        stored_bytes(F.col("text")).alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        F.col(written.shard).alias("shard"),
+        F.col(written.slot).alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's code, its error and that of all embeddings with its label."""
+    vectors = read_text_table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    codebooks = fit_codebooks(vectors)
+    coded, name = encode_vectors(vectors, codebooks)
+    c = F.col(name)
+    coded = landed(coded.select("vec_id", "label", F.lower(F.hex(c.code)).alias("code"), c.error.alias("error")), "vector_codes")
+    labels = coded.groupBy(F.col("label").alias("own_label")).agg(F.sum("error").alias("label_error"))
+    joined = coded.join(labels, F.col("label").eqNullSafe(F.col("own_label")), "left")
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(codebooks.sha256()).alias("codebooks_sha256"))
