@@ -37,6 +37,13 @@ def to_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value)[:10])
 
 
+def months_between(start, end) -> tuple[dt.date, dt.date]:
+    """The first days of the UTC months of the first and last instant of ``[start, end)``."""
+    epoch = dt.datetime(1970, 1, 1)
+    first, last = (epoch + dt.timedelta(microseconds=m) for m in (to_micros(start), to_micros(end) - 1))
+    return first.date().replace(day=1), last.date().replace(day=1)
+
+
 def instant(value) -> Column:
     """A timestamp literal for an instant; naive inputs are read as UTC."""
     return F.timestamp_micros(F.lit(to_micros(value)))

@@ -8,12 +8,17 @@ The log is delivered at-least-once: exact copies and later redeliveries of one
 aggregate keyed by ``contribution_id`` (uniformly distributed, so a hot user or
 repository cannot skew it).  Values ride along with ``min_by`` on fixed-width columns, and
 the kind travels as a small integer code, so the reduction keeps map-side combining.
+
+Jobs needn't repeat that reduction: ``deliveries_by_month`` gives the table of first
+deliveries, to be landed once.  Every function here that takes a log also takes that table;
+it then reads only the months of the period and removes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cardlake.functions.kinds import (
     CANONICAL_KINDS,
@@ -21,7 +26,25 @@ from cardlake.functions.kinds import (
     kind_code,
     kind_name,
 )
-from cardlake.functions.time import instant, utc_day
+from cardlake.functions.time import instant, months_between, utc_day, utc_month
+from cardlake.sources.tables import CONTRIBUTION_LOG, FIRST_DELIVERIES_MARK
+
+
+def deliveries_by_month(log: DataFrame) -> DataFrame:
+    """Every contribution's first delivery, all columns as delivered, and ``month``, the first
+    day of the UTC month of occurred_at (null if that is null).
+
+    Nothing is set aside.  Since nearly all ids are unique, rows are shuffled once and sorted,
+    without combining before.
+    """
+    by_arrival = Window.partitionBy("contribution_id").orderBy("ingested_at")
+    deliveries = log.select(*CONTRIBUTION_LOG.names, F.lag("ingested_at").over(by_arrival).alias("_earlier"))
+    return deliveries.where("_earlier IS NULL").drop("_earlier").withColumn("month", utc_month(F.col("occurred_at")))
+
+
+def is_by_month(log: DataFrame) -> bool:
+    """Whether a log is the landed table of first deliveries."""
+    return any(f.metadata.get(FIRST_DELIVERIES_MARK) for f in log.schema.fields)
 
 
 def first_deliveries(log: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -35,6 +58,8 @@ def first_deliveries(log: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         "contribution_id", "user_id", "repo_id", kind_code(F.col("kind")).alias("kind_code"),
         "occurred_at", "ingested_at", "is_private", *extra,
     )
+    if is_by_month(log):
+        return staged
     carried = ["user_id", "repo_id", "kind_code", "occurred_at", "is_private", *extra]
     return staged.groupBy("contribution_id").agg(
         *[F.min_by(c, "ingested_at").alias(c) for c in carried],
@@ -50,6 +75,8 @@ def in_period(occurred: Column, start, end) -> Column:
 def counted_contributions(log: DataFrame, start=None, end=None) -> DataFrame:
     """Counted contributions: first deliveries with a non-null occurred_at, optionally
     restricted to ``[start, end)``."""
+    if start is not None and is_by_month(log):
+        log = log.filter(F.col("month").between(*months_between(start, end)))
     counted = first_deliveries(log).filter(F.col("occurred_at").isNotNull())
     if start is not None:
         counted = counted.filter(in_period(F.col("occurred_at"), start, end))
@@ -120,6 +147,8 @@ def ingest_contributions(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 __all__ = [
+    "deliveries_by_month",
+    "is_by_month",
     "CANONICAL_KINDS",
     "first_deliveries",
     "in_period",

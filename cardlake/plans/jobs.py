@@ -17,7 +17,9 @@ from cardlake.operators import cards as cd
 from cardlake.operators import contributions as ct
 from cardlake.operators import responses as rs
 from cardlake.sources.card_files import card_path, safe_segment, write_card_files
+from cardlake.session import exists, job_folder
 from cardlake.sources.keyed_table import latest_by, merge_into
+from cardlake.sources.tables import CONTRIBUTION_LOG, read_first_deliveries
 
 
 class CardLawError(RuntimeError):
@@ -28,6 +30,37 @@ class SnapshotError(RuntimeError):
     """Raised when a snapshot repeats a key or a login."""
 
 
+def land_first_deliveries(log: DataFrame, table: str) -> DataFrame:
+    """Write every contribution's first delivery to ``table``, partitioned by month, and
+    return the table, which other jobs take instead of the log.
+
+    The rows are dealt to writers by month, large months to several, so that each month has
+    a few files of a good size.
+    """
+    spark = log.sparkSession
+    first = ct.deliveries_by_month(log).hint("rebalance", "month")
+    first.write.mode("overwrite").partitionBy("month").parquet(table)
+    return read_first_deliveries(spark, table)
+
+
+_landed: dict[tuple[str, int], str] = {}
+
+
+def shared_first_deliveries(spark: SparkSession, log_path: str) -> DataFrame:
+    """The landed first deliveries of the log at ``log_path``.
+
+    Jobs of one application share the table.  It is landed anew when the log's files have
+    changed, which a checksum of their names, sizes and times tells.
+    """
+    files = spark.read.format("binaryFile").load(log_path).select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    key = (log_path, files.agg(F.bit_xor("file").alias("state")).first().state)
+    if key not in _landed or not exists(_landed[key]):
+        table = job_folder(spark, "first_deliveries")
+        land_first_deliveries(spark.read.schema(CONTRIBUTION_LOG).parquet(log_path), table)
+        _landed[key] = table
+    return read_first_deliveries(spark, _landed[key])
+
+
 def _period_key(start, end) -> str:
     return f"start={to_micros(start)}/end={to_micros(end)}"
 

@@ -53,6 +53,11 @@ CONTRIBUTION_LOG = _schema(
     ("is_private", BooleanType(), False),
 )
 
+# The landed table of first deliveries (``operators/contributions``), by UTC month of occurred_at.
+FIRST_DELIVERIES = StructType([*CONTRIBUTION_LOG.fields, StructField("month", DateType(), True)])
+# Metadata of its month column, which tells that the table holds each contribution once.
+FIRST_DELIVERIES_MARK = "first_deliveries"
+
 API_RESPONSES = _schema(
     ("attempt_id", LongType(), False),
     ("login", StringType(), False),
@@ -96,6 +101,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_first_deliveries(spark: SparkSession, table: str) -> DataFrame:
+    """Read a landed table of first deliveries, which jobs take instead of the log."""
+    return spark.read.schema(FIRST_DELIVERIES).parquet(table).withMetadata("month", {FIRST_DELIVERIES_MARK: True})
+
+
 class Tables:
     """Lazy accessors for the raw tables under one folder."""
 
