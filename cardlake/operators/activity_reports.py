@@ -261,7 +261,7 @@ def clean_cohort_members(cohort_members: DataFrame, accounts: DataFrame) -> tupl
     folded = accounts.select(fold(F.col("login")).alias("folded"), F.col("account_id").alias("folded_id"))
     matched = (
         usable.join(exact, "typed", "left")
-        .withColumn("folded", F.lower(F.col("typed")))
+        .withColumn("folded", fold(F.col("typed")))
         .join(folded, "folded", "left")
         .withColumn("account_id", F.coalesce(F.col("exact_id"), F.col("folded_id")))
     )

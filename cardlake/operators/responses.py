@@ -21,11 +21,10 @@ from cardlake.functions.response_body import (
     card_columns,
     decode_columns,
     parse_columns,
+    star_total,
 )
 from cardlake.operators.cards import METRICS
 
-FAILURES_BEFORE_DECODING = ("transport_error", "malformed")
-
 
 def decoded(responses: DataFrame) -> DataFrame:
     """Responses with ``is_malformed``, ``payload`` and the decoded body fields.
@@ -111,15 +110,10 @@ def response_errors(classified_df: DataFrame) -> DataFrame:
     )
 
 
-def response_stars(classified_df: DataFrame) -> DataFrame:
-    """Star sum and node count of each attempt whose outcome is not a transport or
-    decoding failure."""
-    rows = classified_df.filter(~F.col("outcome").isin(*FAILURES_BEFORE_DECODING))
-    return rows.select(
-        "attempt_id",
-        card_columns({k: F.col(k) for k in ("commits", "issues", "prs", "calendar_total", "contributed_count", "stars")})[
-            "total_stars"
-        ].alias("total_stars"),
+def response_stars(decoded_df: DataFrame) -> DataFrame:
+    """Star sum and node count of each attempt whose body decodes, whatever its outcome."""
+    return decoded_df.filter(F.col("is_malformed") == F.lit(False)).select(
+        "attempt_id", star_total(F.col("stars")).alias("total_stars"),
         F.when(F.col("stars").isNotNull(), F.size("stars")).otherwise(0).alias("node_count"),
     )
 
@@ -187,10 +181,15 @@ def successful_run_cards(classified_df: DataFrame) -> DataFrame:
 CARD_COLUMNS = ("login", "run_date", "fetched_at", "attempt_id", *METRICS)
 
 
-def latest_cards(run_cards_df: DataFrame) -> DataFrame:
-    """Each login's card from its latest successful run (a failed run leaves it)."""
+def latest_cards(cards: DataFrame) -> DataFrame:
+    """Each login's card from its latest successful run (a failed run leaves it).
+
+    ``cards`` may hold several attempts of a run; its first one counts, by fetched_at and
+    then attempt_id.
+    """
     value_cols = [c for c in CARD_COLUMNS if c != "login"]
-    latest = run_cards_df.groupBy("login").agg(F.max_by(F.struct(*value_cols), "run_date").alias("c"))
+    order = F.struct("run_date", (-F.unix_micros("fetched_at")).alias("first"), (-F.col("attempt_id")).alias("lowest"))
+    latest = cards.groupBy("login").agg(F.max_by(F.struct(*value_cols), order).alias("c"))
     return latest.select("login", *[F.col(f"c.{c}").alias(c) for c in value_cols])
 
 

@@ -52,14 +52,14 @@ def rate_limit_waits(classified_df: DataFrame) -> DataFrame:
     digits = F.regexp_extract(text, r"(?U)^\s*([0-9]+)\s*$", 1)
     secs = F.when(text.isNotNull() & (digits != ""), F.expr("try_cast(_digits as bigint)"))
     limited = limited.withColumn("_digits", digits)
-    # Each result is null when its own type can't hold it.
+    # A reset beyond what a timestamp can hold is unknown, and so is the wait.
     reset_at = F.when(secs <= MAX_TIMESTAMP_SECONDS, F.timestamp_seconds(F.least(secs, F.lit(MAX_TIMESTAMP_SECONDS))))
     fetched = F.unix_seconds("fetched_at")
     begun = F.when(F.unix_micros("fetched_at") > fetched * MICROS_PER_SECOND, 1).otherwise(0)
     wait = secs - fetched - begun
     return limited.select(
         "attempt_id", "login", "run_date", "fetched_at", text.alias("reset_text"),
-        reset_at.alias("reset_at"), F.when(secs.isNotNull(), wait).alias("wait_seconds"),
+        reset_at.alias("reset_at"), F.when(secs <= MAX_TIMESTAMP_SECONDS, wait).alias("wait_seconds"),
     )
 
 

@@ -16,9 +16,9 @@ from cardlake.operators import activity_reports as ar
 from cardlake.operators import cards as cd
 from cardlake.operators import contributions as ct
 from cardlake.operators import responses as rs
+from cardlake.sources.batches import latest_rows, read_latest, read_upto, write_batch
 from cardlake.sources.card_files import card_path, safe_segment, write_card_files
 from cardlake.session import exists, job_folder
-from cardlake.sources.keyed_table import latest_by, merge_into
 from cardlake.sources.tables import CONTRIBUTION_LOG, read_first_deliveries
 
 
@@ -223,40 +223,43 @@ def publish_period_card_files(period_cards_df: DataFrame, folder: str, manifest:
 
 # ---- merges ---------------------------------------------------------------------------
 
-DAILY_CARD_BUCKETS = 16
+def upsert_daily_cards(classified_df: DataFrame, cards_table: str, merged_table: str) -> DataFrame:
+    """Merge the runs of ``classified_df``, the attempts of one or more run dates, into the
+    cards table keyed by login, and return each login's card of its latest successful run.
 
-
-def upsert_daily_cards(classified_df: DataFrame, run_dates, cards_table: str, merged_table: str) -> DataFrame:
-    """Merge the runs of ``run_dates`` (any order, repeats allowed) into the cards table
-    keyed by login; a login keeps the card of its latest successful run_date.  The merged
-    run dates are recorded in ``merged_table``.  Returns the cards table."""
+    A merge appends the successful cards of its run dates and rewrites none, and the latest
+    run date decides on reading.  So run dates may come together, again or in any order.
+    ``merged_table`` records them, also those on which every run failed.
+    """
     spark = classified_df.sparkSession
-    days = spark.createDataFrame([(d,) for d in run_dates], "run_date date")
-    attempts = classified_df.join(F.broadcast(days), "run_date", "left_semi")
-    cards = rs.successful_run_cards(attempts).select(*rs.CARD_COLUMNS)
-    table = merge_into(cards_table, cards, ["login"], latest_by(["run_date"], ["login"]), buckets=DAILY_CARD_BUCKETS)
-    merged = days.withColumn("merged_at", F.current_timestamp())
-    merge_into(merged_table, merged, ["run_date"], latest_by(["merged_at"], ["run_date"]), buckets=1)
-    return table.select(*rs.CARD_COLUMNS)
+    rs.successful_run_cards(classified_df).select(*rs.CARD_COLUMNS).write.mode("append").parquet(cards_table)
+    days = classified_df.select("run_date").distinct().withColumn("merged_at", F.current_timestamp())
+    days.write.mode("append").parquet(merged_table)
+    return rs.latest_cards(spark.read.parquet(cards_table))
+
 
+def compact_daily_cards(spark: SparkSession, cards_table: str, into: str) -> None:
+    """Write each login's current card alone to the new table ``into``, which then takes
+    further merges."""
+    rs.latest_cards(spark.read.parquet(cards_table)).write.parquet(into)
 
-PERIOD_CARD_BUCKETS = 8
+
+PERIOD_CARD_KEYS = ["period_id", "account_id"]
 
 
 def write_period_cards_table(report_periods, accounts, repositories, log, table: str) -> DataFrame:
-    """Period cards stored as a keyed table (period_id, account_id)."""
-    cards = cd.period_cards(report_periods, accounts, repositories, log).drop("label")
-    resolve = latest_by([], ["period_id", "account_id"])
-    return merge_into(table, cards, ["account_id"], resolve, partition_cols=["period_id"], buckets=PERIOD_CARD_BUCKETS)
+    """Period cards stored as the first batch of a table that takes increments."""
+    write_batch(cd.period_cards(report_periods, accounts, repositories, log).drop("label"), table, 0)
+    return read_latest(accounts.sparkSession, table, PERIOD_CARD_KEYS)
 
 
-def merge_contribution_increment(report_periods, accounts, repositories, log_before, increment, table: str):
-    """Apply new deliveries to stored period cards.
+def merge_contribution_increment(report_periods, accounts, repositories, log_before, increment, table: str, batch_id: int):
+    """Apply new deliveries to stored period cards, as the table's batch ``batch_id``.
 
     Only accounts with a delivery in the increment can change.  Their cards are
     recomputed from all their deliveries (stored part plus increment), which makes the
-    merge exact for distinct counts and idempotent, and only their (period, bucket)
-    partitions are rewritten.
+    merge exact for distinct counts and idempotent.  Only the cards that differ from the
+    stored ones are written.
     """
     deliveries = log_before.unionByName(increment)
     # A new first delivery can name another user than the old one, so both are touched; and
@@ -268,8 +271,10 @@ def merge_contribution_increment(report_periods, accounts, repositories, log_bef
     their_accounts = accounts.join(touched.withColumnRenamed("user_id", "account_id"), "account_id", "left_semi")
     their_repos = repositories.join(touched.withColumnRenamed("user_id", "owner_id"), "owner_id", "left_semi")
     updates = cd.period_cards(report_periods, their_accounts, their_repos, their_log).drop("label")
-    resolve = latest_by([], ["period_id", "account_id"])
-    return merge_into(table, updates, ["account_id"], resolve, partition_cols=["period_id"], buckets=PERIOD_CARD_BUCKETS)
+    spark = accounts.sparkSession
+    stored = latest_rows(read_upto(spark, table, batch_id, before=True), PERIOD_CARD_KEYS)
+    write_batch(updates.join(stored, updates.columns, "left_anti"), table, batch_id)
+    return read_latest(spark, table, PERIOD_CARD_KEYS)
 
 
 def period_card_corrections(report_periods, accounts, log, grace_days: int = 1) -> DataFrame:

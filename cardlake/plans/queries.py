@@ -218,7 +218,7 @@ def attempt_cards(spark, root):
 
 
 def response_stars(spark, root):
-    return rs.response_stars(classified_frame(spark, root))
+    return rs.response_stars(rs.decoded(_t(spark, root).api_responses))
 
 
 def resolve_attempts(spark, root):
@@ -329,17 +329,13 @@ def ingest_repositories(spark, root):
 
 
 def upsert_daily_cards(spark, root):
-    """Merge the archive day by day: the first half of the run dates in one merge, then
-    the rest, then the last day again (a rerun), into one keyed cards table."""
+    """Merge every run date of the archive into one cards table, then the last one again, as
+    when the daily job is repeated."""
     classified_df = classified_frame(spark, root)
-    dates = [r["run_date"] for r in classified_df.select("run_date").distinct().orderBy("run_date").collect()]
     base = job_folder(spark, "upsert_daily_cards")
-    half = len(dates) // 2
-    table = None
-    for chunk in (dates[:half], dates[half:], dates[-1:]):
-        if chunk:
-            table = J.upsert_daily_cards(classified_df, chunk, f"{base}/cards", f"{base}/merged_dates")
-    return table
+    J.upsert_daily_cards(classified_df, f"{base}/cards", f"{base}/merged_dates")
+    last = _t(spark, root).api_responses.agg(F.max("run_date").alias("day")).first().day
+    return J.upsert_daily_cards(classified_df.filter(F.col("run_date") == F.lit(last)), f"{base}/cards", f"{base}/merged_dates")
 
 
 MERGE_CUTOFF = "2025-10-01T00:00:00"
@@ -356,8 +352,8 @@ def merge_contribution_increments(spark, root):
     increment = log.filter(F.col("ingested_at") >= instant(MERGE_CUTOFF))
     table = f"{job_folder(spark, 'merge_contribution_increments')}/period_cards"
     J.write_period_cards_table(t.report_periods, t.accounts, t.repositories, before, table)
-    for _ in range(2):
-        merged = J.merge_contribution_increment(t.report_periods, t.accounts, t.repositories, before, increment, table)
+    for batch_id in (1, 2):
+        merged = J.merge_contribution_increment(t.report_periods, t.accounts, t.repositories, before, increment, table, batch_id)
     return merged.select("period_id", "account_id", "login", *cd.METRICS)
 
 

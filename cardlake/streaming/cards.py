@@ -8,16 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.functions.svg import render_cards
 from cardlake.operators import responses as rs
+from cardlake.sources.batches import read_latest, write_batch
 from cardlake.sources.card_files import card_path, safe_segment, write_card_files
-from cardlake.sources.keyed_table import latest_by, merge_into
-
-CARD_VALUES = [c for c in rs.CARD_COLUMNS if c != "login"]
-
-
-def card_order():
-    """Latest run_date wins; within a run, the first attempt by fetched_at, then id."""
-    return [F.col("run_date"), -F.unix_micros(F.col("fetched_at")), -F.col("attempt_id")]
-
 
 def refresh_cards_stream(
     responses_stream: DataFrame,
@@ -31,20 +23,17 @@ def refresh_cards_stream(
     """Keep every login's latest successful card current from a stream of attempts.
 
     Attempts are decoded and classified without state; ok attempts feed one ``max_by``
-    aggregate per login (state: one card per login, no watermark needed).  Each
-    micro-batch merges the updated cards into the keyed cards table with the same order,
-    so late rows for older runs never win and replays change nothing, then rewrites the
-    card files of the logins it touched from the merged table.
+    aggregate per login (state: one card per login, no watermark needed), so late rows for
+    older runs never win.  Each micro-batch appends the cards of the logins it touched to
+    the cards table and rewrites their card files; all others stay as they are.
     """
     classified = rs.with_card(rs.classified(responses_stream).filter(F.col("outcome") == "ok"))
-    order = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(card_order())])
-    best = classified.groupBy("login").agg(F.max_by(F.struct(*CARD_VALUES), order).alias("c"))
-    updates = best.select("login", *[F.col(f"c.{c}").alias(c) for c in CARD_VALUES])
+    updates = rs.latest_cards(classified)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table = merge_into(cards_table, batch, ["login"], latest_by(card_order(), ["login"]))
-        touched = table.join(batch.select("login"), "login", "left_semi")
-        rendered = render_cards(touched, period_label, key_columns=("login",)).withColumn(
+        write_batch(batch, cards_table, batch_id)
+        written = batch.sparkSession.read.parquet(f"{cards_table.rstrip('/')}/batch_id={batch_id}")
+        rendered = render_cards(written, period_label, key_columns=("login",)).withColumn(
             "path", card_path(file_name, safe_segment("login", F.col("login")))
         )
         write_card_files(rendered, files_folder)
@@ -59,21 +48,20 @@ def refresh_cards_stream(
 
 
 def read_cards_table(spark, cards_table: str) -> DataFrame:
-    return spark.read.parquet(cards_table).select(*rs.CARD_COLUMNS)
+    return read_latest(spark, cards_table, ["login"]).select(*rs.CARD_COLUMNS)
 
 
 def stream_outcome_monitor(responses_stream: DataFrame, counts_table: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Attempts and the latest fetch time per run date and outcome, kept in a keyed
-    table updated in place each micro-batch."""
+    """Attempts and the latest fetch time per run date and outcome; each micro-batch appends
+    the counts that it changed (``read_outcome_counts`` gives the current ones)."""
     classified = rs.classified(responses_stream)
     counts = classified.groupBy("run_date", "outcome").agg(
         F.count(F.lit(1)).alias("attempts"), F.max("fetched_at").alias("last_fetched_at")
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        merge_into(counts_table, batch, ["run_date", "outcome"],
-                   latest_by(["attempts", "last_fetched_at"], ["run_date", "outcome"]), buckets=4)
+        write_batch(batch, counts_table, batch_id)
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -82,3 +70,7 @@ def stream_outcome_monitor(responses_stream: DataFrame, counts_table: str, check
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def read_outcome_counts(spark, counts_table: str) -> DataFrame:
+    return read_latest(spark, counts_table, ["run_date", "outcome"])

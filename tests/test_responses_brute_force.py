@@ -83,10 +83,10 @@ def test_response_stars(spark, archive):
     root, raw = archive
     want = []
     for r in raw:
-        if r["outcome"] in ("transport_error", "malformed"):
+        is_malformed, fields = decode(r["body"]) or (True, None)
+        if is_malformed:
             continue
-        f = r["fields"]
-        stars = (f["stars"] or []) if f else []
+        stars = fields["stars"] or []
         want.append((r["attempt_id"], sum(s for s in stars if s is not None), len(stars)))
     assert_same_rows(rows_of_spark(queries.response_stars(spark, root)), want)
 

@@ -64,7 +64,7 @@ def test_rate_limit_waits_of_any_size(spark):
     texts = ["1740787205", "9999999999999", "9" * 25, "soon", None]
     rows = spark.createDataFrame([(i, "u", at.date(), at, "rate_limited", t) for i, t in enumerate(texts)], "attempt_id long, login string, run_date date, fetched_at timestamp, outcome string, rate_limit_reset string")
     found = rate_limit_waits(rows).select("attempt_id", F.col("reset_at").isNull().alias("unknown"), "wait_seconds").orderBy("attempt_id").collect()
-    assert [tuple(r)[1:] for r in found] == [(False, 4), (True, 9999999999999 - 1740787201), (True, None), (True, None), (True, None)]
+    assert [tuple(r)[1:] for r in found] == [(False, 4), (True, None), (True, None), (True, None), (True, None)]
 
 
 def test_case_folding(spark):
