@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cardlake.functions.text import fold
 from cardlake.functions.time import MICROS_PER_SECOND
-from cardlake.operators.responses import latest_cards, resolve_runs, successful_run_cards, response_errors
+from cardlake.operators.responses import latest_cards, resolve_runs, successful_run_cards, response_errors, with_card
 from cardlake.operators.cards import METRICS
 
 
@@ -83,8 +84,6 @@ def card_history(classified_df: DataFrame) -> DataFrame:
     The window is partitioned by login; a login has at most one run per calendar day,
     so a partition is bounded by the number of days, not by data volume.
     """
-    from pyspark.sql.window import Window
-
     cards = successful_run_cards(classified_df)
     w = Window.partitionBy("login").orderBy("run_date")
     names = {"total_stars": "d_stars", "total_commits": "d_commits", "total_prs": "d_prs",
@@ -95,6 +94,42 @@ def card_history(classified_df: DataFrame) -> DataFrame:
     )
 
 
+def card_versions(classified_df: DataFrame) -> DataFrame:
+    """Each login's published cards as versions: neighbouring successful runs with equal
+    metrics are one, and a return to earlier values is a new one.
+
+    Windows are partitioned by login and hold one row per run date.
+    """
+    by_date = Window.partitionBy("login").orderBy("run_date")
+    card = F.struct(*METRICS)
+    cards = successful_run_cards(classified_df).withColumn("changed", ~F.lag(card).over(by_date).eqNullSafe(card))
+    numbered = cards.withColumn("version", F.count_if("changed").over(by_date))
+    versions = numbered.groupBy("login", "version", *METRICS).agg(F.min("run_date").alias("valid_from"), F.count("*").alias("runs"))
+    valid_to = F.lead("valid_from").over(Window.partitionBy("login").orderBy("version"))
+    return versions.select("login", "version", "valid_from", valid_to.alias("valid_to"), "runs", *METRICS)
+
+
+def blanked_cards(classified_df: DataFrame) -> DataFrame:
+    """Successful runs whose answer held no user, so that zeros replaced the card, with the
+    last good run before and the first good one after.
+
+    Windows are partitioned by login and hold one row per run date.
+    """
+    ok = with_card(classified_df.filter(F.col("outcome") == "ok")).withColumn("is_blank", F.col("payload.data.user").isNull())
+    chosen = F.struct("attempt_id", "is_blank", "total_stars", "total_contributions")
+    runs = ok.groupBy("login", "run_date").agg(F.min_by(chosen, F.struct("fetched_at", "attempt_id")).alias("run")).select("login", "run_date", "run.*")
+    by_date = Window.partitionBy("login").orderBy("run_date")
+    good = F.when(~F.col("is_blank"), F.struct("run_date", "total_stars", "total_contributions"))
+    last_good = F.last(good, ignorenulls=True).over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    next_good = F.first(good, ignorenulls=True).over(by_date.rowsBetween(1, Window.unboundedFollowing))
+    found = runs.withColumns({"last_good": last_good, "next_good": next_good}).filter("is_blank")
+    return found.select(
+        "login", "run_date", "attempt_id", F.col("last_good.run_date").alias("last_good_date"),
+        F.col("last_good.total_stars").alias("lost_stars"), F.col("last_good.total_contributions").alias("lost_contributions"),
+        F.col("next_good.run_date").alias("repaired_on"),
+    )
+
+
 def match_response_logins(responses: DataFrame, accounts: DataFrame) -> DataFrame:
     """Resolve each distinct requested login text to an account: exact, folded or none."""
     texts = responses.groupBy("login").agg(F.count(F.lit(1)).alias("attempts"))

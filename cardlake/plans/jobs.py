@@ -7,10 +7,11 @@ back, so later steps start from stored data instead of recomputing the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.svg import render_cards
+from cardlake.functions.text import fold
 from cardlake.functions.time import to_micros
 from cardlake.operators import activity_reports as ar
 from cardlake.operators import cards as cd
@@ -19,7 +20,7 @@ from cardlake.operators import responses as rs
 from cardlake.sources.batches import latest_rows, read_latest, read_upto, write_batch
 from cardlake.sources.card_files import card_path, safe_segment, write_card_files
 from cardlake.session import exists, job_folder
-from cardlake.sources.tables import CONTRIBUTION_LOG, read_first_deliveries
+from cardlake.sources.tables import CONTRIBUTION_LOG, read_first_deliveries, table_path
 
 
 class CardLawError(RuntimeError):
@@ -187,6 +188,36 @@ def ingest_repositories(accounts: DataFrame, repositories: DataFrame, accounts_t
     return spark.read.parquet(repos_table)
 
 
+def purge_deleted_accounts(accounts: DataFrame, repositories: DataFrame, log: DataFrame, responses: DataFrame,
+                           cohort_members: DataFrame, folder: str) -> DataFrame:
+    """Write the four tables to ``folder`` without what belongs to accounts that no longer
+    exist, and return how many rows each had, lost and kept.
+
+    Rows belong to an account by id or, where a table has logins, by login ignoring case and
+    surrounding white space.  Rows without an owner stay.  Rows are counted while they are
+    written.
+    """
+    spark = accounts.sparkSession
+    by_id, by_login = F.col("account_id"), fold(F.col("login"))
+    owners = {
+        "contribution_log": (log, F.col("user_id"), by_id),
+        "repositories": (repositories, F.col("owner_id"), by_id),
+        "api_responses": (responses, by_login, by_login),
+        "cohort_members": (cohort_members, by_login, by_login),
+    }
+    report = []
+    for name, (table, owner, account) in owners.items():
+        known = accounts.select(account.alias("_owner")).distinct().withColumn("_known", F.lit(True))
+        flagged = table.withColumn("_owner", owner).join(known, "_owner", "left")
+        removed = F.col("_owner").isNotNull() & F.col("_known").isNull()
+        counts = Observation()
+        watched = flagged.observe(counts, F.count("*").alias("rows"), F.count_if(removed).alias("removed"))
+        watched.filter(~removed).select(*table.columns).write.mode("overwrite").parquet(table_path(folder, name))
+        found = counts.get
+        report.append((name, found["rows"], found["removed"], found["rows"] - found["removed"]))
+    return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_removed bigint, rows_kept bigint")
+
+
 def _publish(rendered: DataFrame, folder: str, manifest: str) -> DataFrame:
     """Store the rendered rows as a manifest table, then write the files from it, so the
     files and the returned rows come from one stored rendering."""

@@ -15,19 +15,28 @@ from pyspark.sql import functions as F
 from cardlake.operators import activity_reports as ar
 from cardlake.operators import cards as cd
 from cardlake.operators import contributions as ct
+from cardlake.operators import profiles as pf
 from cardlake.operators import responses as rs
 from cardlake.operators import responses_reports as rr
 from cardlake.functions.svg import render_cards as _render_cards
 from cardlake.plans import defaults as D
 from cardlake.plans import jobs as J
 from cardlake.session import job_folder
-from cardlake.sources.tables import Tables
+from cardlake.sources.tables import Tables, table_path
 
 START, END = D.PERIOD_START, D.PERIOD_END
 
 
-def _t(spark: SparkSession, root: str) -> Tables:
-    return Tables(spark, root)
+class JobTables(Tables):
+    """The raw tables, and the first deliveries of the log, from which most jobs count."""
+
+    @property
+    def first_deliveries(self) -> DataFrame:
+        return J.shared_first_deliveries(self.spark, table_path(self.root, "contribution_log"))
+
+
+def _t(spark: SparkSession, root: str) -> JobTables:
+    return JobTables(spark, root)
 
 
 def largest_cohort(cohort_members: DataFrame) -> str:
@@ -53,7 +62,7 @@ def total_stars(spark, root):
 
 
 def _metric(spark, root, name):
-    counted = ct.counted_contributions(_t(spark, root).contribution_log, START, END)
+    counted = ct.counted_contributions(_t(spark, root).first_deliveries, START, END)
     return cd.activity_metrics(counted).select("user_id", name)
 
 
@@ -89,23 +98,23 @@ def select_users(spark, root):
 
 def activity_cards_frame(spark, root, start=START, end=END):
     t = _t(spark, root)
-    return cd.activity_cards(t.accounts, t.repositories, t.contribution_log, start, end)
+    return cd.activity_cards(t.accounts, t.repositories, t.first_deliveries, start, end)
 
 
 def cohort_cards(spark, root):
     t = _t(spark, root)
     members = t.cohort_members
-    return cd.cohort_cards(members, t.accounts, t.repositories, t.contribution_log, largest_cohort(members), START, END)
+    return cd.cohort_cards(members, t.accounts, t.repositories, t.first_deliveries, largest_cohort(members), START, END)
 
 
 def single_login_card(spark, root):
     t = _t(spark, root)
-    return cd.single_login_card(t.accounts, t.repositories, t.contribution_log, first_login(t.accounts), START, END)
+    return cd.single_login_card(t.accounts, t.repositories, t.first_deliveries, first_login(t.accounts), START, END)
 
 
 def period_cards_frame(spark, root):
     t = _t(spark, root)
-    return cd.period_cards(t.report_periods, t.accounts, t.repositories, t.contribution_log)
+    return cd.period_cards(t.report_periods, t.accounts, t.repositories, t.first_deliveries)
 
 
 def stars_all_repositories(spark, root):
@@ -115,7 +124,7 @@ def stars_all_repositories(spark, root):
 
 def inactive_accounts(spark, root):
     t = _t(spark, root)
-    return ar.inactive_accounts(t.accounts, t.contribution_log, START, END)
+    return ar.inactive_accounts(t.accounts, t.first_deliveries, START, END)
 
 
 def star_distribution(spark, root):
@@ -134,24 +143,24 @@ def top_starred_owners(spark, root):
 
 def cohort_leaderboard(spark, root):
     t = _t(spark, root)
-    return ar.cohort_leaderboard(t.cohort_members, t.accounts, t.contribution_log, START, END)
+    return ar.cohort_leaderboard(t.cohort_members, t.accounts, t.first_deliveries, START, END)
 
 
 def cohort_period_totals(spark, root):
     t = _t(spark, root)
-    return ar.cohort_period_totals(t.cohort_members, t.accounts, t.contribution_log, t.report_periods)
+    return ar.cohort_period_totals(t.cohort_members, t.accounts, t.first_deliveries, t.report_periods)
 
 
 def daily_activity(spark, root):
-    return ct.daily_activity(_t(spark, root).contribution_log)
+    return ct.daily_activity(_t(spark, root).first_deliveries)
 
 
 def kind_rollup_by_month(spark, root):
-    return ar.kind_rollup_by_month(_t(spark, root).contribution_log)
+    return ar.kind_rollup_by_month(_t(spark, root).first_deliveries)
 
 
 def late_arrival_profile(spark, root):
-    return ar.late_arrival_profile(_t(spark, root).contribution_log)
+    return ar.late_arrival_profile(_t(spark, root).first_deliveries)
 
 
 def delivery_quality_report(spark, root):
@@ -161,38 +170,38 @@ def delivery_quality_report(spark, root):
 
 def orphan_contributions(spark, root):
     t = _t(spark, root)
-    return ar.orphan_contributions(t.contribution_log, t.accounts, t.repositories)
+    return ar.orphan_contributions(t.first_deliveries, t.accounts, t.repositories)
 
 
 def repo_contributor_counts(spark, root):
     t = _t(spark, root)
-    return ar.repo_contributor_counts(t.contribution_log, t.repositories, START, END)
+    return ar.repo_contributor_counts(t.first_deliveries, t.repositories, START, END)
 
 
 def repo_new_contributors(spark, root):
-    return ar.repo_new_contributors(_t(spark, root).contribution_log)
+    return ar.repo_new_contributors(_t(spark, root).first_deliveries)
 
 
 def activity_share_by_account_type(spark, root):
     t = _t(spark, root)
-    return ar.activity_share_by_account_type(t.contribution_log, t.accounts)
+    return ar.activity_share_by_account_type(t.first_deliveries, t.accounts)
 
 
 def top_repositories_per_period(spark, root):
     t = _t(spark, root)
-    return ar.top_repositories_per_period(t.contribution_log, t.repositories, t.report_periods)
+    return ar.top_repositories_per_period(t.first_deliveries, t.repositories, t.report_periods)
 
 
 def weekly_sliding_activity(spark, root):
-    return ar.weekly_sliding_activity(_t(spark, root).contribution_log)
+    return ar.weekly_sliding_activity(_t(spark, root).first_deliveries)
 
 
 def contribution_streaks(spark, root):
-    return ar.contribution_streaks(_t(spark, root).contribution_log, START.date(), END.date())
+    return ar.contribution_streaks(_t(spark, root).first_deliveries, START.date(), END.date())
 
 
 def activity_spikes(spark, root):
-    return ar.activity_spikes(_t(spark, root).contribution_log)
+    return ar.activity_spikes(_t(spark, root).first_deliveries)
 
 
 # ---- response archive -----------------------------------------------------------------
@@ -269,7 +278,7 @@ def match_response_logins(spark, root):
 def archive_activity_reconcile(spark, root):
     t = _t(spark, root)
     archived = rr.archive_cards_by_account(rs.classified(t.api_responses), t.api_responses, t.accounts)
-    activity = cd.activity_cards(t.accounts, t.repositories, t.contribution_log, START, END)
+    activity = cd.activity_cards(t.accounts, t.repositories, t.first_deliveries, START, END)
     return rr.archive_activity_reconcile(archived, activity)
 
 
@@ -277,6 +286,14 @@ def sample_attempts_for_audit(spark, root):
     return rr.sample_attempts_for_audit(classified_frame(spark, root), D.AUDIT_FRACTION, D.AUDIT_SEED)
 
 
+def card_versions(spark, root):
+    return rr.card_versions(classified_frame(spark, root))
+
+
+def blanked_cards(spark, root):
+    return rr.blanked_cards(classified_frame(spark, root))
+
+
 # ---- jobs that land tables and files ----------------------------------------------------
 
 
@@ -284,12 +301,12 @@ def sample_attempts_for_audit(spark, root):
 def activity_cards(spark, root):
     t = _t(spark, root)
     table = job_folder(spark, "activity_cards")
-    return J.write_activity_cards(t.accounts, t.repositories, t.contribution_log, START, END, table)
+    return J.write_activity_cards(t.accounts, t.repositories, t.first_deliveries, START, END, table)
 
 
 def _written_period_cards(spark, root):
     t = _t(spark, root)
-    return J.write_period_cards(t.report_periods, t.accounts, t.repositories, t.contribution_log,
+    return J.write_period_cards(t.report_periods, t.accounts, t.repositories, t.first_deliveries,
                                 job_folder(spark, "period_cards"))
 
 
@@ -306,6 +323,16 @@ def archive_cards(spark, root):
     return J.write_latest_cards(classified_frame(spark, root), job_folder(spark, "archive_cards"))
 
 
+def land_first_deliveries(spark, root):
+    return J.land_first_deliveries(_t(spark, root).contribution_log, job_folder(spark, "first_deliveries"))
+
+
+def purge_deleted_accounts(spark, root):
+    t = _t(spark, root)
+    folder = job_folder(spark, "purged")
+    return J.purge_deleted_accounts(t.accounts, t.repositories, t.contribution_log, t.api_responses, t.cohort_members, folder)
+
+
 def ingest_contributions(spark, root):
     base = job_folder(spark, "ingest_contributions")
     return J.ingest_contributions(_t(spark, root).contribution_log, f"{base}/clean", f"{base}/quarantine")
@@ -359,7 +386,7 @@ def merge_contribution_increments(spark, root):
 
 def period_card_corrections(spark, root):
     t = _t(spark, root)
-    return J.period_card_corrections(t.report_periods, t.accounts, t.contribution_log)
+    return J.period_card_corrections(t.report_periods, t.accounts, t.first_deliveries)
 
 
 def render_cards(spark, root):
@@ -378,90 +405,105 @@ def publish_period_card_files(spark, root):
     return J.publish_period_card_files(cards, f"{base}/files", f"{base}/manifest", D.CARD_FILE_NAME)
 
 
+# ---- profiles ---------------------------------------------------------------------------
+
+def contribution_milestones(spark, root):
+    return pf.contribution_milestones(_t(spark, root).first_deliveries)
+
+
+def card_percentiles(spark, root):
+    return pf.card_percentiles(activity_cards(spark, root))
+
+
+def contribution_calendars(spark, root):
+    t = _t(spark, root)
+    return pf.contribution_calendars(t.accounts, t.first_deliveries, START, END)
+
+
 # ---- sessions, approximate counts, graphs and models ------------------------------------
 
 def activity_sessions(spark, root):
-    return ar.activity_sessions(_t(spark, root).contribution_log)
+    return ar.activity_sessions(_t(spark, root).first_deliveries)
 
 
 def approx_repo_contributors(spark, root):
     from cardlake.operators import approx
 
-    return approx.approx_repo_contributors(_t(spark, root).contribution_log)
+    return approx.approx_repo_contributors(_t(spark, root).first_deliveries)
 
 
 def approx_contributed_to(spark, root):
     from cardlake.operators import approx
 
-    return approx.approx_contributed_to(_t(spark, root).contribution_log, START, END)
+    return approx.approx_contributed_to(_t(spark, root).first_deliveries, START, END)
 
 
 def approx_contribution_quantiles(spark, root):
     from cardlake.operators import approx
 
     t = _t(spark, root)
-    return approx.approx_contribution_quantiles(t.accounts, t.contribution_log, START, END)
+    return approx.approx_contribution_quantiles(t.accounts, t.first_deliveries, START, END)
 
 
 def heavy_hitter_repositories(spark, root):
     from cardlake.operators import approx
 
-    return approx.heavy_hitter_repositories(_t(spark, root).contribution_log)
+    return approx.heavy_hitter_repositories(_t(spark, root).first_deliveries)
 
 
 def approx_daily_active_users(spark, root):
     from cardlake.operators import approx
 
-    return approx.approx_daily_active_users(_t(spark, root).contribution_log)
+    return approx.approx_daily_active_users(_t(spark, root).first_deliveries)
 
 
 def collaborator_components(spark, root):
     from cardlake.operators import graph
 
     t = _t(spark, root)
-    return graph.collaborator_components(t.contribution_log, t.accounts)
+    return graph.collaborator_components(t.first_deliveries, t.accounts)
 
 
 def account_influence_rank(spark, root):
     from cardlake.operators import graph
 
     t = _t(spark, root)
-    return graph.account_influence_rank(t.contribution_log, t.repositories, t.accounts)
+    return graph.account_influence_rank(t.first_deliveries, t.repositories, t.accounts)
 
 
 def bot_account_classifier(spark, root):
     from cardlake.operators import learn
 
     t = _t(spark, root)
-    return learn.bot_account_classifier(t.accounts, t.contribution_log, t.repositories)
+    return learn.bot_account_classifier(t.accounts, t.first_deliveries, t.repositories)
 
 
 def contribution_forecast(spark, root):
     from cardlake.operators import learn
 
-    return learn.contribution_forecast(_t(spark, root).contribution_log)
+    return learn.contribution_forecast(_t(spark, root).first_deliveries)
 
 
 def activity_profile_clusters(spark, root):
     from cardlake.operators import learn
 
     t = _t(spark, root)
-    return learn.activity_profile_clusters(t.accounts, t.contribution_log)
+    return learn.activity_profile_clusters(t.accounts, t.first_deliveries)
 
 
 def contributor_retention(spark, root):
-    return ar.contributor_retention(_t(spark, root).contribution_log)
+    return ar.contributor_retention(_t(spark, root).first_deliveries)
 
 
 def owner_inbound_activity(spark, root):
     t = _t(spark, root)
-    return ar.owner_inbound_activity(t.contribution_log, t.repositories, t.accounts, START, END)
+    return ar.owner_inbound_activity(t.first_deliveries, t.repositories, t.accounts, START, END)
 
 
 def repository_bus_factor(spark, root):
-    return ar.repository_bus_factor(_t(spark, root).contribution_log, START, END)
+    return ar.repository_bus_factor(_t(spark, root).first_deliveries, START, END)
 
 
 def card_rank_movement(spark, root):
     t = _t(spark, root)
-    return ar.card_rank_movement(t.cohort_members, t.accounts, t.contribution_log, t.report_periods)
+    return ar.card_rank_movement(t.cohort_members, t.accounts, t.first_deliveries, t.report_periods)

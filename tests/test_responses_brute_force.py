@@ -1,11 +1,15 @@
 """The response-archive jobs against a plain-Python brute force over every attempt."""
 
 import datetime as dt
+import json
 from collections import defaultdict
 
 import pytest
 
+from cardlake.operators import responses as rs
+from cardlake.operators.responses_reports import blanked_cards, card_versions
 from cardlake.plans import queries
+from cardlake.sources.tables import API_RESPONSES
 from conftest import assert_same_rows, rows_of_spark
 from response_reference import card, classify, decode
 
@@ -256,3 +260,54 @@ def test_ingest_responses(spark, archive):
         want.append((r["attempt_id"], r["login"], r["run_date"], r["fetched_at"], r["status_code"], r["outcome"],
                      detail, errs, *c))
     assert_same_rows(rows_of_spark(queries.ingest_responses(spark, root)), want)
+
+
+def _cards_by_login(raw):
+    out = {}
+    for (login, day), (a, _) in sorted(_run_cards(raw).items()):
+        out.setdefault(login, []).append((day, a))
+    return out
+
+
+def test_card_versions(spark, archive):
+    root, raw = archive
+    want = []
+    for login, runs in _cards_by_login(raw).items():
+        versions = []
+        for day, a in runs:
+            if not versions or versions[-1][-1] != card(a["fields"]):
+                versions.append([day, 0, card(a["fields"])])
+            versions[-1][1] += 1
+        ends = [v[0] for v in versions[1:]] + [None]
+        want += [(login, i + 1, day, end, n, *metrics) for i, ((day, n, metrics), end) in enumerate(zip(versions, ends))]
+    assert_same_rows(rows_of_spark(queries.card_versions(spark, root)), want)
+
+
+def _has_user(body):
+    return bool(((json.loads(body) or {}).get("data") or {}).get("user") is not None)
+
+
+def test_blanked_cards(spark, archive):
+    root, raw = archive
+    want = []
+    for login, runs in _cards_by_login(raw).items():
+        for i, (day, a) in enumerate(runs):
+            if _has_user(a["body"]):
+                continue
+            before = [(d, card(b["fields"])) for d, b in runs[:i] if _has_user(b["body"])]
+            after = [d for d, b in runs[i + 1:] if _has_user(b["body"])]
+            last, metrics = before[-1] if before else (None, [None] * 6)
+            want.append((login, day, a["attempt_id"], last, metrics[0], metrics[5], after[0] if after else None))
+    assert want
+    assert_same_rows(rows_of_spark(queries.blanked_cards(spark, root)), want)
+
+
+def test_versions_and_blanks_of_one_login(spark):
+    good, blank = '{"data":{"user":{"contributionsCollection":{"totalCommitContributions":%d}}}}', '{"data":{"user":null}}'
+    bodies = [blank, good % 1, good % 1, None, blank, "null", good % 2, good % 1, blank]
+    rows = [(i, "ann", dt.date(2025, 3, i + 1), dt.datetime(2025, 3, i + 1), 200, "9", None, b) for i, b in enumerate(bodies)]
+    classified = rs.classified(spark.createDataFrame(rows, API_RESPONSES))
+    versions = [(r.version, r.valid_from.day, r.valid_to and r.valid_to.day, r.runs, r.total_commits) for r in card_versions(classified).orderBy("version").collect()]
+    assert versions == [(1, 1, 2, 1, 0), (2, 2, 5, 2, 1), (3, 5, 7, 2, 0), (4, 7, 8, 1, 2), (5, 8, 9, 1, 1), (6, 9, None, 1, 0)]
+    blanks = [(r.run_date.day, r.last_good_date and r.last_good_date.day, r.repaired_on and r.repaired_on.day) for r in blanked_cards(classified).orderBy("run_date").collect()]
+    assert blanks == [(1, None, 2), (5, 3, 7), (6, 3, 7), (9, 8, None)]
