@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from cardlake.functions.text import fold
@@ -10,7 +11,7 @@ from cardlake.operators.cards import activity_cards, period_cards, single_login_
 from cardlake.operators.common import in_periods
 from cardlake.operators.graph import component_labels
 from cardlake.operators.responses_reports import rate_limit_waits
-from cardlake.sources.card_files import write_card_files
+from cardlake.sources.card_files import put_file, write_card_files
 
 LOG = "contribution_id long, user_id long, repo_id long, kind string, occurred_at timestamp, ingested_at timestamp, is_private boolean"
 START, END = dt.datetime(2025, 1, 1), dt.datetime(2026, 1, 1)
@@ -72,6 +73,52 @@ def test_case_folding(spark):
     assert [r[0] for r in rows.select(fold(F.col("a")) == fold(F.col("b"))).collect()] == [True, True, False]
 
 
-def test_card_files_refuse_folders_that_are_not_mounted(spark):
+def test_card_files_refuse_unknown_storage(spark):
     with pytest.raises(ValueError):
-        write_card_files(spark.createDataFrame([("a", "b")], "path string, svg string"), "s3a://bucket/cards")
+        write_card_files(spark.createDataFrame([("a", "b")], "path string, svg string"), "nowhere://bucket/cards")
+
+
+def test_card_files_in_a_folder_named_by_uri(spark, tmp_path):
+    rendered = spark.createDataFrame([("login=a/card.svg", "<svg>\u00e9\n</svg>"), ("login=b/card.svg", "")], "path string, svg string")
+    for _ in range(2):
+        write_card_files(rendered, f"file://{tmp_path}/cards")
+    found = {str(p.relative_to(tmp_path / "cards")): p.read_bytes().decode() for p in (tmp_path / "cards").rglob("*") if p.is_file()}
+    assert found == {r.path: r.svg for r in rendered.collect()}
+
+
+class FailingStore(fs.FileSystemHandler):
+    """A store whose connection breaks in the middle of every file."""
+
+    def __init__(self):
+        self.files = fs._MockFileSystem()
+
+    def open_output_stream(self, path, metadata):
+        half = self.files.open_output_stream(path)
+        half.write(b"<sv")
+        half.close()
+        raise OSError("connection lost")
+
+    def get_type_name(self):
+        return "failing"
+
+    def create_dir(self, path, recursive):
+        self.files.create_dir(path, recursive=recursive)
+
+    def move(self, src, dest):
+        self.files.move(src, dest)
+
+    def _unused(self, *args):
+        raise NotImplementedError
+
+    copy_file = delete_dir = delete_dir_contents = delete_file = delete_root_dir_contents = _unused
+    get_file_info = get_file_info_selector = normalize_path = open_append_stream = open_input_file = open_input_stream = _unused
+
+
+def test_a_broken_write_leaves_the_older_file():
+    handler = FailingStore()
+    put_file(handler.files, "cards/login=a/card.svg", b"old")
+    put_file(handler.files, "cards/login=a/card.svg", b"older")
+    with pytest.raises(OSError):
+        put_file(fs.PyFileSystem(handler), "cards/login=a/card.svg", b"<svg/>")
+    with handler.files.open_input_stream("cards/login=a/card.svg") as file:
+        assert file.read() == b"older"
