@@ -25,6 +25,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.llm.quality_rules import text_slices
+
 CACHE_ENTRIES = 250_000
 SLICE_CHARS = 500_000
 
@@ -188,6 +190,8 @@ class BytePairCodec:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
+CHECKED = pa.struct([("ids", pa.list_(pa.int32())), ("exact", pa.bool_())])
+
 _codecs: dict[int, BytePairCodec] = {}
 
 
@@ -224,7 +228,20 @@ class BytePairTokenizer:
             decoded = pa.array([codec.decode(np.frombuffer(x, dtype=np.int32).tolist()) for x in found], pa.string())
             return pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(found), dtype=np.int32)), decoded], ["ids", "decoded"])
 
-        self._encode, self._decode, self._both = encode, decode, both
+        @F.arrow_udf("struct<ids:array<int>,exact:boolean>")
+        def checked(texts: pa.Array) -> pa.Array:
+            codec = codec_of(config)
+            parts = [pa.array([], CHECKED)]
+            for piece in text_slices(texts):
+                own = [t or "" for t in piece.to_pylist()]
+                found = codec.encode(own)
+                exact = [codec.decode(np.frombuffer(x, dtype=np.int32).tolist()) == t for x, t in zip(found, own)]
+                bounds = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(found), dtype=np.int32))
+                parts.append(pa.StructArray.from_arrays([ids, pa.array(exact, pa.bool_())], fields=list(CHECKED)))
+            return pa.concat_arrays(parts)
+
+        self._encode, self._decode, self._both, self._checked = encode, decode, both, checked
 
     def encode(self, text: Column) -> Column:
         """The token ids of each text."""
@@ -238,3 +255,8 @@ class BytePairTokenizer:
         """A struct of the ``ids`` of each text and the text ``decoded`` from them, in one pass:
         as two calls, Spark would encode twice."""
         return self._both(text)
+
+    def encode_and_check(self, text: Column) -> Column:
+        """A struct of the ``ids`` of each text and whether they decode to ``exact``ly the text
+        (null: empty).  Only a boolean of the decoded text leaves the worker."""
+        return self._checked(text)

@@ -4,12 +4,16 @@ One zstandard dictionary is trained on texts labelled good, one on texts labelle
 text that compresses better with the good dictionary resembles the good texts.  The
 difference of the two compressed sizes, normalised by the size, is turned into a
 probability by a logistic curve fitted on labelled texts that neither dictionary has seen.
+The curve also knows the text's length and how far it compresses by itself, which say how
+much a difference means.
 
 Training takes at most ``max_texts`` texts of each label, chosen by a hash of their keys;
 scoring covers every text as a whole.
 
 Defined results: a null text, or one without words, scores 0; equal texts get equal
-scores; rows with a null label are not learned from; other columns pass through unchanged.
+scores; rows with a null label are not learned from; without texts of both labels, every
+text that isn't blank scores the share of good labels, from 0.01 to 0.99 (0.5 without
+labels); other columns pass through unchanged.
 """
 
 from __future__ import annotations
@@ -110,7 +114,7 @@ def fit(texts: list[tuple[str, int]], good_share: float = 0.5) -> CompressionMod
     """Train on (text, label) pairs; every third one only calibrates.  ``good_share`` is the
     share of good texts among all labelled ones."""
     if {label for _, label in texts} != {0, 1}:
-        raise ValueError("both labels must occur")
+        return CompressionModel(b"", b"", (float(np.log(good_share / (1 - good_share))), 0.0, 0.0, 0.0, 0.0))
     parts: list[list[list[bytes]]] = [[[], []], [[], []]]
     seen = [0, 0]
     for text, label in texts:
@@ -127,7 +131,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, label: str, key: str =
     """Learn from at most ``max_texts`` documents of each label (1 good, 0 bad)."""
     rows = labels.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label")).where("_key is not null")
     order = F.xxhash64("_key", F.lit(7))
-    share = rows.agg(F.avg((F.col("_label") == 1).cast("double"))).first()[0] or 0.5
+    share = rows.agg(F.coalesce(F.avg((F.col("_label") == 1).cast("double")), F.lit(0.5))).first()[0]
     chosen = None
     for value in (0, 1):
         own = rows.where(F.col("_label") == value).orderBy(order, "_key").limit(max_texts)

@@ -249,9 +249,10 @@ def score_texts(docs: DataFrame, is_training: Column, text: str = "text", rounds
 
     name = fresh_name(docs, "language_score")
     key = fresh_name(docs, "text_key")
-    sums = counts.where("_key is not null").groupBy("_key").agg(F.sum("_sum").alias("_sum"), F.sum("_known").alias("_known"))
+    own_key, own_sum, own_known = (fresh_name(docs, c) for c in ("_key", "_sum", "_known"))
+    sums = counts.where("_key is not null").groupBy(F.col("_key").alias(own_key)).agg(F.sum("_sum").alias(own_sum), F.sum("_known").alias(own_known))
     scored = docs.withColumn(key, F.xxhash64(own_text)).withColumn(name, F.arrow_udf(gain, "struct<n_tokens:bigint,gain:double>")(own_text))
     m = F.col(name)
-    base = F.col("_sum") - m.n_tokens * float(np.log10(norm))
-    result = F.struct(m.n_tokens.alias("n_tokens"), F.col("_known").alias("n_known"), F.lit(train_tokens).cast("bigint").alias("train_tokens"), base.alias("unigram_score"), (base + m.gain).alias("score"))
-    return scored.select(*docs.columns, key, name).join(sums, F.col(key) == F.col("_key"), "left").select(*docs.columns, result.alias(name)), name
+    base = F.col(own_sum) - m.n_tokens * float(np.log10(norm))
+    result = F.struct(m.n_tokens.alias("n_tokens"), F.col(own_known).alias("n_known"), F.lit(train_tokens).cast("bigint").alias("train_tokens"), base.alias("unigram_score"), (base + m.gain).alias("score"))
+    return scored.select(*docs.columns, key, name).join(sums, F.col(key) == F.col(own_key), "left").select(*docs.columns, result.alias(name)), name

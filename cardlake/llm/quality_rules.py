@@ -142,10 +142,11 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source") -
     name = fresh_name(docs, "quality")
     measured = with_measures(docs, text, name)
     rates = host_rates(with_measures(docs.select(text, host), text, name), host, name)
-    joined = measured.join(rates, F.col(host).eqNullSafe(F.col("_host")), "left")
+    own_host, rate = fresh_name(docs, "_host"), fresh_name(docs, "_rate")
+    joined = measured.join(rates.toDF(own_host, rate), F.col(host).eqNullSafe(F.col(own_host)), "left")
     m = F.col(name)
-    kept = ~m.hard_failed & (F.col("_rate") <= MAX_HOST_RATE)
-    judged = joined.withColumn(name, m.withField("host_rate", F.col("_rate")).withField("kept", kept))
+    kept = ~m.hard_failed & (F.col(rate) <= MAX_HOST_RATE)
+    judged = joined.withColumn(name, m.withField("host_rate", F.col(rate)).withField("kept", kept))
     return judged.select(*docs.columns, name), name
 
 

@@ -33,7 +33,9 @@ from cardlake.llm.tables import fresh_name, landed, where_in
 from cardlake.llm.words import mix, shingles, split_words
 from cardlake.operators.graph import component_labels
 
-RANGE_SHINGLES = 4_000_000
+RANGE_SHINGLES = 1_000_000
+# Smaller blocks than usual, as the sets of long texts are large.
+BLOCK_CLASSES = 1024
 FANOUT = 8
 
 
@@ -76,16 +78,14 @@ def shared_shingles(docs: DataFrame, text: str, size: int, total: int) -> DataFr
             place = (h >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(h), dtype=np.int64)
             value = (h >> np.uint64(32 - bits)).astype(np.uint32)
             order = np.argsort(place, kind="stable")
-            value, owner = value[order], owner[order]
-            edges = np.searchsorted(place[order], np.arange((1 << bits) + 1))
-            for r in range(1 << bits):
-                lo, hi = edges[r], edges[r + 1]
-                if hi > lo:
-                    own, n = np.unique(owner[lo:hi], return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([r], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (value[lo:hi], classes[own], n.astype(np.int32)))],
-                        ["_range", "values", "classes", "counts"],
-                    )
+            value, owner, place = value[order], owner[order], place[order]
+            edges = np.concatenate([np.flatnonzero(np.diff(place, prepend=-1)), [len(place)]])
+            for lo, hi in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                own, n = np.unique(owner[lo:hi], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([place[lo]], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (value[lo:hi], classes[own], n.astype(np.int32)))],
+                    ["_range", "values", "classes", "counts"],
+                )
 
     def tell(table: pa.Table) -> pa.Table:
         parts = [[np.frombuffer(x.as_buffer(), dtype=t) for x in table[c]] for c, t in (("values", np.uint32), ("classes", np.int64), ("counts", np.int32))]
@@ -224,7 +224,7 @@ def similar_classes(sets: DataFrame, percent: int) -> DataFrame:
         moved = np.flatnonzero(label != np.arange(len(nodes)))
         return pa.table({"_class": nodes[moved], "_root": nodes[label[moved]]})
 
-    dealt = block_pairs(both, ["_cluster"], F.col("_query"), F.col("_class"))
+    dealt = block_pairs(both, ["_cluster"], F.col("_query"), F.col("_class"), BLOCK_CLASSES)
     return component_labels(dealt.groupBy("_cluster", "_q", "_m").applyInArrow(compare, "_class bigint, _root bigint"))
 
 
@@ -291,9 +291,11 @@ def keep_one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80, do
     groups = landed(groups.select(F.col("_class").alias("_in"), "_group", "_first"), "document_groups")
 
     name = fresh_name(docs, "near")
-    own = with_class(docs, text, name, size)
-    many = where_in(own.withColumn("_in", F.col(name)["class"]), groups.select("_in"), "_in")
-    alone = where_in(own.withColumn("_in", F.col(name)["class"]), groups.select("_in"), "_in", keep=False)
-    firsts = many.join(groups, "_in").where(F.col(doc_id).eqNullSafe(F.col("_first")))
-    one = firsts.withColumn("_place", F.row_number().over(Window.partitionBy("_group").orderBy(F.xxhash64(F.col(text))))).where("_place = 1")
+    key, group, first, place = (fresh_name(docs, c) for c in ("_in", "_group", "_first", "_place"))
+    groups = groups.toDF(key, group, first)
+    own = with_class(docs, text, name, size).withColumn(key, F.col(name)["class"])
+    many = where_in(own, groups.select(key), key)
+    alone = where_in(own, groups.select(key), key, keep=False)
+    firsts = many.join(groups, key).where(F.col(doc_id).eqNullSafe(F.col(first)))
+    one = firsts.withColumn(place, F.row_number().over(Window.partitionBy(group).orderBy(F.xxhash64(F.col(text))))).where(F.col(place) == 1)
     return alone.select(*docs.columns).union(one.select(*docs.columns))

@@ -30,16 +30,7 @@ def fresh_name(df: DataFrame, base: str) -> str:
     return name
 
 
-# Keys of this number of rows fit any executor's memory; longer lists are joined by a shuffle.
-BROADCAST_KEYS = 1_000_000
-
-
-def few_keys(keys: DataFrame) -> DataFrame:
-    """Marks a table for broadcasting if it is short enough; else it is joined by a shuffle."""
-    return F.broadcast(keys) if keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS else keys
-
-
 def where_in(df: DataFrame, keys: DataFrame, key: str, keep: bool = True) -> DataFrame:
-    """The rows of ``df`` whose integer ``key`` is (or, without ``keep``, isn't) in ``keys``.
-    A short list is broadcast, so that the rows stay where they are."""
-    return df.join(few_keys(keys), key, "left_semi" if keep else "left_anti")
+    """The rows of ``df`` whose ``key`` is (or, without ``keep``, isn't) in ``keys``.  Spark
+    broadcasts a stored list that is short enough, so that the rows stay where they are."""
+    return df.join(keys, key, "left_semi" if keep else "left_anti")
