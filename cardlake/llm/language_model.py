@@ -1,16 +1,19 @@
 """Language-model scores from a hashed maximum-entropy model with class-factored softmax.
 
-A token's probability is that of its class given the words before it, times its share of
-the class.  Classes come from the ends of words.  The class probabilities are a softmax over
-hashed features: preceding word, pairs of preceding classes, and words further back (skips).
-The shares follow from the counts of all training tokens, smoothed, so that an untrained
-model scores as a unigram model does.
+A token's probability is that of its class given the words before it, times that of its
+group of words within the class, again given the words before it, times its share of the
+group.  Classes come from the ends of words, groups from hashes of whole words.  Both
+probabilities are softmaxes over hashed features: preceding word, pairs of preceding
+classes, and words further back (skips).  The shares follow from the counts of all training
+tokens, smoothed, so that an untrained model scores as a unigram model does.
 
 Training runs over all training texts.  Every task takes gradient steps on its own texts,
-and the tasks' weights are averaged; this is repeated ``rounds`` times.
+and the tasks' weights are averaged, some at a time; this is repeated ``rounds`` times.  The
+number of weights grows with the texts, up to ``MAX_BUCKETS`` rows.
 
 Counts are exact.  Every task sends its distinct words, packed, to the owners of their hash
-ranges, which add them up and answer with each text's sums, not with the vocabulary.
+ranges, which add them up and answer with sums for the texts of each packet, not with the
+vocabulary.
 
 Defined results: a null text is empty; an empty text has one token, its end; equal texts get
 equal scores; without training texts every word is unknown; other columns pass through
@@ -23,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,23 +34,28 @@ from cardlake.llm.quality_rules import text_slices
 from cardlake.llm.tables import fresh_name, landed
 from cardlake.llm.words import mix, split_words
 
-CLASSES = 64
-BUCKETS = 1 << 14
-FEATURES = 5
+CLASSES, GROUPS = 64, 32
+CELLS = CLASSES * GROUPS
+# The group depends on the first of the features only, the preceding word and classes.
+GROUP_FEATURES = 2
+MIN_BUCKETS, MAX_BUCKETS = 1 << 14, 1 << 17
+BUCKET_BYTES = 1 << 16
 SMOOTHING = 0.1
 STEP_TOKENS = 16384
 RATE = 0.5
 RANGE_BYTES = 48 << 20
-WEIGHT_SLICES = 16
+SLICE_WEIGHTS = 1 << 17
+AVERAGED = 64
 END_HASH = np.uint64(0x0E0D0E0D0E0D0E0D)
 
 
 @dataclass
 class Tokens:
-    """Word hashes and classes of texts in a row, an end token after each text's words."""
+    """Word hashes, classes and groups of texts in a row, an end token after each text's words."""
 
     hashes: np.ndarray
     classes: np.ndarray
+    groups: np.ndarray
     counts: np.ndarray
 
     @staticmethod
@@ -63,10 +72,14 @@ class Tokens:
         last, before = (np.where((x >= 65) & (x <= 90), x + 32, x) for x in (last, before))
         classes = np.full(len(inside), CLASSES - 1, dtype=np.int64)
         classes[inside] = ((last * 2654435761 + before * 40503) >> 9) % (CLASSES - 1)
-        return Tokens(hashes, classes, counts)
+        return Tokens(hashes, classes, (hashes >> np.uint64(11)).astype(np.int64) % GROUPS, counts)
 
-    def features(self) -> np.ndarray:
-        """The buckets of each token's features, a row for each feature."""
+    def cells(self) -> np.ndarray:
+        return self.classes * GROUPS + self.groups
+
+    def features(self, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets of each token's features, a row for each feature: for its class, and
+        for its group within that class."""
         at = np.arange(len(self.hashes)) - np.repeat(np.cumsum(self.counts) - self.counts, self.counts)
 
         def back(values: np.ndarray, n: int) -> np.ndarray:
@@ -78,10 +91,13 @@ class Tokens:
         c = self.classes.astype(np.uint64)
         c1, c2, c3 = back(c, 1), back(c, 2), back(c, 3)
         seeds = [back(self.hashes, 1), c1 * np.uint64(65537) + c2, back(self.hashes, 2), c2 * np.uint64(65537) + c3, back(self.hashes, 3)]
-        return np.stack([(mix(s + np.uint64((i + 1) * 0x9E3779B97F4A7C15 % 2**64)) & np.uint64(BUCKETS - 1)).astype(np.int16) for i, s in enumerate(seeds)])
+        hashed = [mix(s + np.uint64((i + 1) * 0x9E3779B97F4A7C15 % 2**64)) for i, s in enumerate(seeds)]
+        within = c * np.uint64(0xD1B54A32D192ED03)
+        last = np.uint64(buckets - 1)
+        return np.stack([(h & last).astype(np.int32) for h in hashed]), np.stack([(((h ^ within) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) & last).astype(np.int32) for h in hashed[:GROUP_FEATURES]])
 
 
-def class_probabilities(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
+def softmax(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
     z = np.take(weights, features[0], axis=0) + bias
     for f in features[1:]:
         z += np.take(weights, f, axis=0)
@@ -91,126 +107,179 @@ def class_probabilities(weights: np.ndarray, bias: np.ndarray, features: np.ndar
     return z
 
 
-def train(weights: np.ndarray, strength: np.ndarray, bias: np.ndarray, tokens: Tokens) -> None:
-    """Gradient steps over the tokens, in place, with a rate that falls for busy features."""
-    features = tokens.features()
-    for lo in range(0, len(tokens.classes), STEP_TOKENS):
-        f, y = features[:, lo:lo + STEP_TOKENS], tokens.classes[lo:lo + STEP_TOKENS]
-        slope = class_probabilities(weights, bias, f)
-        slope[np.arange(len(y)), y] -= 1
-        for own in f:
-            order = np.argsort(own, kind="stable")
-            own = own[order]
-            starts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-            total = np.add.reduceat(np.take(slope, order, axis=0), starts, axis=0)
-            row = own[starts]
-            strength[row] += (total**2).sum(axis=1)
-            weights[row] -= RATE * total / np.sqrt(strength[row, None] + 1)
+@dataclass
+class Model:
+    """The weights of both softmaxes, and their values without any feature: ``share`` holds
+    the share of training tokens of each class (row) and group (column)."""
 
+    weights: tuple[np.ndarray, np.ndarray]
+    share: np.ndarray
 
-def weight_slices(batch_weights: np.ndarray, n: int) -> pa.RecordBatch:
-    parts = np.split(batch_weights, WEIGHT_SLICES)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(range(WEIGHT_SLICES), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary()), pa.array([n] * WEIGHT_SLICES, pa.int64())], ["part", "w", "n"]
-    )
+    @staticmethod
+    def of(flat: np.ndarray, share: np.ndarray) -> Model:
+        """A model from all its weights in a row, which it changes in place."""
+        classes = len(flat) // (CLASSES + GROUPS) * CLASSES
+        return Model((flat[:classes].reshape(-1, CLASSES), flat[classes:].reshape(-1, GROUPS)), share)
+
+    def probabilities(self, tokens: Tokens, lo: int, features: tuple[np.ndarray, np.ndarray]):
+        """For some tokens from ``lo`` on, each softmax with its weights, features and outcome."""
+        own = slice(lo, lo + STEP_TOKENS)
+        bias = np.log(self.share).astype(np.float32)
+        outcomes = (np.log(self.share.sum(axis=1)).astype(np.float32), tokens.classes[own]), (bias[tokens.classes[own]], tokens.groups[own])
+        for weights, f, (start, y) in zip(self.weights, features, outcomes):
+            yield weights, f[:, own], y, softmax(weights, start, f[:, own])
+
+    def train(self, tokens: Tokens, strength: np.ndarray) -> None:
+        """Gradient steps over the tokens, in place, with a rate that falls for busy features."""
+        features = tokens.features(len(self.weights[0]))
+        for lo in range(0, len(tokens.classes), STEP_TOKENS):
+            for (weights, f, y, slope), busy in zip(self.probabilities(tokens, lo, features), strength):
+                slope[np.arange(len(y)), y] -= 1
+                for own in f:
+                    order = np.argsort(own, kind="stable")
+                    own = own[order]
+                    starts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+                    total = np.add.reduceat(np.take(slope, order, axis=0), starts, axis=0)
+                    row = own[starts]
+                    busy[row] += (total**2).sum(axis=1)
+                    weights[row] -= RATE * total / np.sqrt(busy[row, None] + 1)
+
+    def gains(self, tokens: Tokens) -> np.ndarray:
+        """Each token's log10 probability less that of its share alone."""
+        features = tokens.features(len(self.weights[0]))
+        out = -np.log10(self.share[tokens.classes, tokens.groups])
+        for lo in range(0, len(out), STEP_TOKENS):
+            for _, _, y, p in self.probabilities(tokens, lo, features):
+                out[lo:lo + STEP_TOKENS] += np.log10(np.maximum(p[np.arange(len(y)), y], 1e-30))
+        return out
+
+
+def train_model(texts: DataFrame, share: np.ndarray, buckets: int, rounds: int) -> Model:
+    """Average the weights that the tasks reach on their own texts, by their tokens."""
+    flat = np.zeros(buckets * (CLASSES + GROUPS), dtype=np.float32)
+    n_tasks = texts.rdd.getNumPartitions()
+    schema = "part int, task int, w binary, n bigint"
 
+    def average(table: pa.Table) -> pa.Table:
+        n = table["n"].to_numpy()
+        total = sum(np.frombuffer(w.as_buffer(), dtype=np.float32) * np.float32(k / n.sum()) for w, k in zip(table["w"], n))
+        return pa.table({"part": table["part"][:1], "task": table["task"][:1], "w": pa.array([total.tobytes()], pa.binary()), "n": [int(n.sum())]})
 
-def train_weights(texts: DataFrame, bias: np.ndarray, rounds: int) -> np.ndarray:
-    """Average the weights that the tasks reach on their own texts, by their tokens."""
-    weights = np.zeros((BUCKETS, CLASSES), dtype=np.float32)
     for _ in range(rounds):
-        shared = texts.sparkSession.sparkContext.broadcast((weights, bias))
+        shared = texts.sparkSession.sparkContext.broadcast(flat)
 
         def step(batches):
-            own, slope_bias = shared.value[0].copy(), shared.value[1]
-            strength, n = np.zeros(BUCKETS, dtype=np.float32), 0
+            weights = shared.value.copy()
+            own = Model.of(weights, share)
+            strength, n = np.zeros((2, buckets), dtype=np.float32), 0
             for batch in batches:
                 for part in text_slices(batch.column(0), 1 << 20):
                     tokens = Tokens.of(part)
-                    train(own, strength, slope_bias, tokens)
+                    own.train(tokens, strength)
                     n += len(tokens.classes)
             if n:
-                yield weight_slices(own, n)
+                for i, part in enumerate(np.split(weights, len(weights) // SLICE_WEIGHTS)):
+                    yield pa.RecordBatch.from_pylist([{"part": i, "task": TaskContext.get().partitionId(), "w": part.tobytes(), "n": n}], pa.schema([("part", pa.int32()), ("task", pa.int32()), ("w", pa.binary()), ("n", pa.int64())]))
+
+        slices, left = texts.mapInArrow(step, schema), n_tasks
+        while left > 1:
+            # No task averages more than AVERAGED slices.
+            left = -(-left // AVERAGED)
+            slices = slices.withColumn("task", F.expr(f"int(task div {AVERAGED})")).groupBy("part", "task").applyInArrow(average, schema)
+        rows = slices.collect()  # one row for each part of the weights
+        if rows:
+            flat = np.concatenate([np.frombuffer(r.w, dtype=np.float32) for r in sorted(rows)])
+    return Model.of(flat, share)
 
-        def average(table: pa.Table) -> pa.Table:
-            n = table["n"].to_numpy().astype(np.float64)
-            total = sum(np.frombuffer(w.as_buffer(), dtype=np.float32) * (k / n.sum()) for w, k in zip(table["w"], n))
-            return pa.table({"part": table["part"][:1], "w": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
-        rows = texts.mapInArrow(step, "part int, w binary, n bigint").groupBy("part").applyInArrow(average, "part int, w binary").collect()
-        if rows:
-            weights = np.concatenate([np.frombuffer(r.w, dtype=np.float32) for r in sorted(rows)]).reshape(BUCKETS, CLASSES)
-    return weights
+ANSWERS = pa.schema([("_packet", pa.int64()), *((c, pa.binary()) for c in ("keys", "owners", "sums", "found"))])
 
 
 def corpus_counts(keyed: DataFrame, text_total: int) -> DataFrame:
     """Counts of training tokens, answered per text.
 
-    ``keyed`` has ``_key`` (of the text), ``_train`` and ``_text``.  Rows with a key hold the
-    text's sum of log10(c + 0.1) and its known tokens in one hash range, c being a token's
-    training count; rows with a class hold the class's tokens and distinct words.
+    ``keyed`` has ``_key`` (of the text), ``_train`` and ``_text``.  Rows with a key hold a
+    text's sum of log10(c + 0.1) and its known tokens, c being a token's training count; rows
+    with a cell hold a group's tokens and distinct words in one hash range.
     """
     bits = max(0, int(np.ceil(np.log2(max(text_total, 1) / RANGE_BYTES))))
+    packed = ["_range", "_packet", "words", "cells", "index", "owner", "times", "keys", "learn"]
 
     def send(batches):
+        packet = TaskContext.get().partitionId() << 32
         for batch in batches:
             at = 0
             for part in text_slices(batch.column(2), 8 << 20):
                 keys = batch.column(0).slice(at, len(part)).to_numpy(zero_copy_only=False)
                 learn = batch.column(1).slice(at, len(part)).to_numpy(zero_copy_only=False).astype(bool)
                 at += len(part)
+                packet += 1
                 tokens = Tokens.of(part)
                 words, first, index = np.unique(tokens.hashes, return_index=True, return_inverse=True)
                 owner = np.repeat(np.arange(len(part), dtype=np.int64), tokens.counts)
                 pairs, times = np.unique(index * len(part) + owner, return_counts=True)
                 index, owner = np.divmod(pairs, len(part))
                 place = (words >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(words), dtype=np.int64)
-                word_edges = np.searchsorted(place, np.arange((1 << bits) + 1))
-                edges = np.searchsorted(index, word_edges)
-                for r in range(1 << bits):
-                    (a, b), (lo, hi) = word_edges[r:r + 2], edges[r:r + 2]
-                    if b > a:
-                        data = (words[a:b], tokens.classes[first[a:b]].astype(np.uint8), (index[lo:hi] - a).astype(np.uint32), owner[lo:hi].astype(np.uint16 if len(part) <= 1 << 16 else np.uint32), times[lo:hi].astype(np.uint8 if times[lo:hi].max() < 256 else np.uint32), keys, learn)
-                        yield pa.RecordBatch.from_arrays([pa.array([r], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in data)], ["_range", "words", "classes", "index", "owner", "times", "keys", "learn"])
-
-    def unpack(row: dict) -> tuple[np.ndarray, ...]:
-        index, keys = np.frombuffer(row["index"], dtype=np.uint32), np.frombuffer(row["keys"], dtype=np.int64)
-        owner, times = (np.frombuffer(row[c], dtype=f"u{len(row[c]) // len(index)}").astype(np.int64) for c in ("owner", "times"))
-        return np.frombuffer(row["words"], dtype=np.uint64), index, owner, times, keys, np.frombuffer(row["learn"], dtype=bool)
+                starts = np.flatnonzero(np.diff(place, prepend=-1))
+                word_edges = np.append(starts, len(words)).tolist()
+                edges = np.searchsorted(index, word_edges).tolist()
+                cells = tokens.cells()[first].astype(np.uint16)
+                for r, a, b, lo, hi in zip(place[starts].tolist(), word_edges, word_edges[1:], edges, edges[1:]):
+                    data = (words[a:b], cells[a:b], (index[lo:hi] - a).astype(np.uint32), owner[lo:hi].astype(np.uint32), times[lo:hi].astype(np.uint8 if times[lo:hi].max() < 256 else np.uint32), keys, np.packbits(learn))
+                    yield pa.RecordBatch.from_arrays([pa.array([r], pa.int32()), pa.array([packet]), *(pa.array([x.tobytes()], pa.binary()) for x in data)], packed)
+                    # The packet's first range passes the texts' keys on.
+                    keys = keys[:0]
+
+    def unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        index, owner = (np.frombuffer(row[c], dtype=np.uint32) for c in ("index", "owner"))
+        return index, owner, np.frombuffer(row["times"], dtype=f"u{len(row['times']) // len(index)}").astype(np.int64)
 
     def tell(table: pa.Table) -> pa.Table:
         words = np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table["words"]])
-        classes = np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.uint8) for x in table["classes"]])
+        cells = np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.uint16) for x in table["cells"]])
         words, first, place = np.unique(words, return_index=True, return_inverse=True)
-        classes, count, at = classes[first], np.zeros(len(words), dtype=np.int64), 0
+        cells, count, at = cells[first], np.zeros(len(words), dtype=np.int64), 0
         spots = []
         for i in range(len(table)):
-            own, index, owner, times, _, learn = unpack(table.slice(i, 1).to_pylist()[0])
-            spot = place[at:at + len(own)]
-            at += len(own)
-            spots.append(spot)
-            count += np.bincount(spot[index], times * learn[owner], len(words)).astype(np.int64)
+            row = table.slice(i, 1).to_pylist()[0]
+            index, owner, times = unpack(row)
+            spots.append(place[at:at + len(row["words"]) // 8])
+            at += len(spots[-1])
+            learn = np.unpackbits(np.frombuffer(row["learn"], dtype=np.uint8))
+            count += np.bincount(spots[-1][index], times * learn[owner], len(words)).astype(np.int64)
         value, known = np.log10(count + SMOOTHING), count > 0
-        out: list[list[np.ndarray]] = [[], [], []]
+        out = []
         for i, spot in enumerate(spots):
-            _, index, owner, times, keys, _ = unpack(table.slice(i, 1).to_pylist()[0])
-            at_word = spot[index]
-            there = np.flatnonzero(np.bincount(owner, minlength=len(keys)))
-            out[0].append(keys[there])
-            out[1].append(np.bincount(owner, times * value[at_word], len(keys))[there])
-            out[2].append(np.bincount(owner, times * known[at_word], len(keys))[there])
-        keys, sums, found = map(np.concatenate, out)
+            row = table.slice(i, 1).to_pylist()[0]
+            index, owner, times = unpack(row)
+            owners = np.flatnonzero(np.bincount(owner))
+            sums, found = (np.bincount(owner, times * x[spot[index]])[owners] for x in (value, known))
+            out.append({"_packet": row["_packet"], "keys": row["keys"], "owners": owners.astype(np.uint32).tobytes(), "sums": sums.tobytes(), "found": found.tobytes()})
+        # The groups' totals go along as packet -1.
+        out.append({"_packet": -1, "keys": b"", "owners": np.arange(CELLS, dtype=np.uint32).tobytes(), "sums": np.bincount(cells, count, CELLS).tobytes(), "found": np.bincount(cells, known, CELLS).tobytes()})
+        return pa.Table.from_pylist(out, ANSWERS)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        keys = np.frombuffer(b"".join(r["keys"] for r in rows), dtype=np.int64)
+        total = np.zeros((2, len(keys)))
+        for r in rows:
+            total[:, np.frombuffer(r["owners"], dtype=np.uint32)] += np.frombuffer(r["sums"] + r["found"], dtype=np.float64).reshape(2, -1)
         keys, first = np.unique(keys, return_index=True)  # equal texts have equal sums
-        n = np.bincount(classes, count, CLASSES)
-        v = np.bincount(classes, known, CLASSES)
-        own = pa.array(np.concatenate([np.zeros(len(keys)), np.arange(CLASSES)]).astype(np.int32), mask=np.arange(len(keys) + CLASSES) < len(keys))
-        return pa.table({
-            "_key": pa.array(np.concatenate([keys, np.zeros(CLASSES, dtype=np.int64)]), mask=np.arange(len(keys) + CLASSES) >= len(keys)), "_class": own,
-            "_sum": np.concatenate([sums[first], n]), "_known": np.concatenate([found[first], v]).astype(np.int64),
-        })
+        return pa.table({"_key": keys, "_cell": pa.nulls(len(keys), pa.int32()), "_sum": total[0][first], "_known": total[1][first].astype(np.int64)})
+
+    def unpack_cells(batches):
+        for batch in batches:
+            for r in batch.to_pylist():
+                sums, found = (np.frombuffer(r[c], dtype=np.float64) for c in ("sums", "found"))
+                yield pa.RecordBatch.from_arrays([pa.nulls(CELLS, pa.int64()), pa.array(np.arange(CELLS), pa.int32()), pa.array(sums), pa.array(found.astype(np.int64))], ["_key", "_cell", "_sum", "_known"])
 
-    packed = "_range int, words binary, classes binary, index binary, owner binary, times binary, keys binary, learn binary"
-    return keyed.select("_key", "_train", "_text").mapInArrow(send, packed).groupBy("_range").applyInArrow(tell, "_key bigint, _class int, _sum double, _known bigint")
+    types = dict.fromkeys(packed, "binary") | {"_range": "int", "_packet": "bigint"}
+    sent = keyed.select("_key", "_train", "_text").mapInArrow(send, ", ".join(f"{c} {t}" for c, t in types.items()))
+    answers = landed(sent.groupBy("_range").applyInArrow(tell, "_packet bigint, keys binary, owners binary, sums binary, found binary"), "word_sums")
+    result = "_key bigint, _cell int, _sum double, _known bigint"
+    texts = answers.where("_packet >= 0").groupBy("_packet").applyInArrow(add_up, result)
+    return texts.union(answers.where("_packet < 0").mapInArrow(unpack_cells, result))
 
 
 def score_texts(docs: DataFrame, is_training: Column, text: str = "text", rounds: int = 1) -> tuple[DataFrame, str]:
@@ -222,35 +291,26 @@ def score_texts(docs: DataFrame, is_training: Column, text: str = "text", rounds
     size = keyed.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     counts = landed(corpus_counts(keyed, size), "token_counts")
 
-    # A row for each class.
-    totals = {r._class: (r.n, r.v) for r in counts.where("_class is not null").groupBy("_class").agg(F.sum("_sum").alias("n"), F.sum("_known").alias("v")).collect()}
-    n, v = np.array([totals.get(c, (0, 0)) for c in range(CLASSES)], dtype=np.float64).T
+    # A row for each group of words.
+    totals = {r._cell: (r.n, r.v) for r in counts.where("_cell is not null").groupBy("_cell").agg(F.sum("_sum").alias("n"), F.sum("_known").alias("v")).collect()}
+    n, v = np.array([totals.get(c, (0, 0)) for c in range(CELLS)], dtype=np.float64).T.reshape(2, CLASSES, GROUPS)
     train_tokens, norm = int(n.sum()), n.sum() + SMOOTHING * (v.sum() + 1)
-    share = (n + SMOOTHING * (v + 1)) / norm  # each class has room for an unknown word
-    bias = np.log(share).astype(np.float32)
-    weights = train_weights(keyed.where("_train").select("_text"), bias, rounds)
-    shared = docs.sparkSession.sparkContext.broadcast((weights, bias))
+    share = (n + SMOOTHING * (v + 1)) / norm  # each group has room for an unknown word
+    buckets = 1 << int(np.clip(size // BUCKET_BYTES, MIN_BUCKETS, MAX_BUCKETS)).bit_length() - 1
+    shared = docs.sparkSession.sparkContext.broadcast(train_model(keyed.where("_train").select("_text"), share, buckets, rounds))
 
     def gain(texts: pa.Array) -> pa.Array:
-        weights_, bias_ = shared.value
-        log_share = np.log10(share)
         sums, sizes = [np.zeros(0)], [np.zeros(0, dtype=np.int64)]
         for part in text_slices(texts, 1 << 20):
             tokens = Tokens.of(part)
-            features = tokens.features()
-            value = np.empty(len(tokens.classes))
-            for lo in range(0, len(value), STEP_TOKENS):
-                y = tokens.classes[lo:lo + STEP_TOKENS]
-                p = class_probabilities(weights_, bias_, features[:, lo:lo + STEP_TOKENS])
-                value[lo:lo + STEP_TOKENS] = np.log10(np.maximum(p[np.arange(len(y)), y], 1e-30)) - log_share[y]
-            sums.append(np.add.reduceat(value, np.cumsum(tokens.counts) - tokens.counts))
+            sums.append(np.add.reduceat(shared.value.gains(tokens), np.cumsum(tokens.counts) - tokens.counts))
             sizes.append(tokens.counts)
         return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums))], ["n_tokens", "gain"])
 
     name = fresh_name(docs, "language_score")
     key = fresh_name(docs, "text_key")
     own_key, own_sum, own_known = (fresh_name(docs, c) for c in ("_key", "_sum", "_known"))
-    sums = counts.where("_key is not null").groupBy(F.col("_key").alias(own_key)).agg(F.sum("_sum").alias(own_sum), F.sum("_known").alias(own_known))
+    sums = counts.where("_key is not null").groupBy(F.col("_key").alias(own_key)).agg(F.first("_sum").alias(own_sum), F.first("_known").alias(own_known))
     scored = docs.withColumn(key, F.xxhash64(own_text)).withColumn(name, F.arrow_udf(gain, "struct<n_tokens:bigint,gain:double>")(own_text))
     m = F.col(name)
     base = F.col(own_sum) - m.n_tokens * float(np.log10(norm))
