@@ -36,9 +36,10 @@ from cardlake.llm.words import mix, split_words
 
 CLASSES, GROUPS = 64, 32
 CELLS = CLASSES * GROUPS
-# The group depends on the first of the features only, the preceding word and classes.
-GROUP_FEATURES = 2
-MIN_BUCKETS, MAX_BUCKETS = 1 << 14, 1 << 17
+# The group depends on the first feature only, the preceding word.
+GROUP_FEATURES = 1
+# Bucket numbers of 16 bits are sorted much faster.
+MIN_BUCKETS, MAX_BUCKETS = 1 << 14, 1 << 16
 BUCKET_BYTES = 1 << 16
 SMOOTHING = 0.1
 STEP_TOKENS = 16384
@@ -90,11 +91,11 @@ class Tokens:
 
         c = self.classes.astype(np.uint64)
         c1, c2, c3 = back(c, 1), back(c, 2), back(c, 3)
-        seeds = [back(self.hashes, 1), c1 * np.uint64(65537) + c2, back(self.hashes, 2), c2 * np.uint64(65537) + c3, back(self.hashes, 3)]
+        seeds = [back(self.hashes, 1), c1 * np.uint64(65537) + c2, back(self.hashes, 2), c2 * np.uint64(65537) + c3]
         hashed = [mix(s + np.uint64((i + 1) * 0x9E3779B97F4A7C15 % 2**64)) for i, s in enumerate(seeds)]
         within = c * np.uint64(0xD1B54A32D192ED03)
         last = np.uint64(buckets - 1)
-        return np.stack([(h & last).astype(np.int32) for h in hashed]), np.stack([(((h ^ within) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) & last).astype(np.int32) for h in hashed[:GROUP_FEATURES]])
+        return np.stack([(h & last).astype(np.uint16) for h in hashed]), np.stack([(((h ^ within) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) & last).astype(np.uint16) for h in hashed[:GROUP_FEATURES]])
 
 
 def softmax(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
