@@ -55,52 +55,65 @@ def account_features(accounts: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def bot_account_classifier(accounts: DataFrame, log: DataFrame, repositories: DataFrame) -> DataFrame:
-    """Score every account's likelihood of being a bot from its behaviour.
-
-    Labels come from the stored account type (Bot against User; organisations are
-    scored but not trained on).  A logistic regression on standardised features is
-    trained on 80 % of labelled accounts; accuracy and ROC AUC are measured on the rest.
-    Returns account_id, login, account_type, bot_score, is_bot_predicted, in_holdout,
-    holdout_accuracy, holdout_auc.
+COMMENT_FEATURES = [
+    "log_comments", "new_wordings", "new_beginnings", "mean_length", "length_spread", "weekend_comments", "foreign_letters",
+]
+BEGINNING = 20
+
+
+def comment_features(comments: DataFrame) -> DataFrame:
+    """Per commenting user (``account_id``): how many comments, and how far they vary.
+
+    A wording is a text in lower case with its numbers left out, so that a filled-in template
+    counts once.
+    """
+    wording = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), "[0-9]+", "#")
+    rows = comments.select(
+        F.col("user_id").alias("account_id"), F.xxhash64(wording).alias("wording"), F.xxhash64(F.left(wording, F.lit(BEGINNING))).alias("beginning"),
+        F.char_length(wording).alias("length"), F.dayofweek(utc_day(F.col("posted_at"))).isin(1, 7).alias("weekend"),
+        wording.rlike("[^\\x00-\\x7f]").alias("foreign"),
+    )
+    n = F.count("*")
+    return rows.groupBy("account_id").agg(
+        F.log1p(n).alias("log_comments"), (F.count_distinct("wording") / n).alias("new_wordings"), (F.count_distinct("beginning") / n).alias("new_beginnings"),
+        F.log1p(F.avg("length")).alias("mean_length"), (F.stddev_pop("length") / (F.avg("length") + 1)).alias("length_spread"),
+        (F.count_if("weekend") / n).alias("weekend_comments"), (F.count_if("foreign") / n).alias("foreign_letters"),
+    )
+
+
+def bot_account_classifier(accounts: DataFrame, log: DataFrame, repositories: DataFrame, comments: DataFrame,
+                           reviews: DataFrame) -> DataFrame:
+    """Score how likely each account is automated, from what it does.
+
+    Accounts that people reviewed are the labels; those whose id is divisible by 4 are held
+    out of training (``is_held_out``).  Behaviour is how comments vary, contributions and
+    owned repositories; names and account types are not used.  Without reviews of both kinds
+    to learn from, every account scores the share of automated ones (0.5 without reviews).
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
-
-    owned = repositories.filter(F.col("owner_id").isNotNull()).groupBy("owner_id").agg(
-        F.count(F.lit(1)).alias("owned")
-    )
-    feats = account_features(accounts, log).join(
-        owned.withColumnRenamed("owner_id", "account_id"), "account_id", "left"
-    ).withColumn("log_owned", F.log1p(F.coalesce(F.col("owned"), F.lit(0))))
-    cols = [*NUMERIC_FEATURES, "log_owned"]
-    data = feats.withColumn("label", (F.col("account_type") == "Bot").cast("double")).withColumn(
-        "in_holdout", holdout(F.col("account_id"))
-    )
-    labelled = data.filter(F.col("account_type").isin("Bot", "User"))
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=cols, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=0.01),
-    ])
-    model = pipeline.fit(labelled.filter(~F.col("in_holdout")))
-    scored = model.transform(data)
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.functions import vector_to_array
 
-    held = scored.filter(F.col("in_holdout") & F.col("account_type").isin("Bot", "User"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(held)
-
-    out = scored.select(
-        "account_id", "login", "account_type", "label", "in_holdout",
-        vector_to_array("probability")[1].alias("bot_score"),
-    ).withColumn("is_bot_predicted", F.col("bot_score") >= 0.5)
-    acc = out.filter(F.col("in_holdout") & F.col("account_type").isin("Bot", "User")).agg(
-        F.avg((F.col("is_bot_predicted") == (F.col("label") == 1)).cast("double")).alias("a")
-    ).first()["a"]
-    return out.select("account_id", "login", "account_type", "bot_score", "is_bot_predicted", "in_holdout",
-                      F.lit(acc).cast("double").alias("holdout_accuracy"), F.lit(auc).cast("double").alias("holdout_auc"))
+    owned = repositories.filter(F.col("owner_id").isNotNull()).groupBy(F.col("owner_id").alias("account_id")).agg(F.log1p(F.count("*")).alias("log_owned"))
+    verdicts = reviews.filter(F.col("is_automated").isNotNull()).select("account_id", F.col("is_automated").cast("double").alias("label"))
+    data = account_features(accounts, log).join(owned, "account_id", "left").join(comment_features(comments), "account_id", "left")
+    columns = [*NUMERIC_FEATURES, "log_owned", *COMMENT_FEATURES]
+    data = data.fillna(0.0, columns).join(verdicts, "account_id", "left")
+    held_out = F.col("label").isNotNull() & (F.pmod("account_id", F.lit(4)) == 0)
+    data = data.withColumn("is_held_out", held_out)
+
+    training = data.filter(F.col("label").isNotNull() & ~F.col("is_held_out"))
+    share = verdicts.join(accounts, "account_id", "left_semi").filter(F.pmod("account_id", F.lit(4)) != 0).agg(F.avg("label").alias("share")).first().share
+    if share in (None, 0.0, 1.0):
+        return data.select("account_id", F.lit(0.5 if share is None else share).alias("score"), "is_held_out")
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=columns, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
+    ]).fit(training)
+    scored = model.transform(data.drop("label"))
+    return scored.select("account_id", vector_to_array("probability")[1].alias("score"), "is_held_out")
 
 
 def weekly_counts(log: DataFrame) -> DataFrame:

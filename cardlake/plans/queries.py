@@ -475,7 +475,7 @@ def bot_account_classifier(spark, root):
     from cardlake.operators import learn
 
     t = _t(spark, root)
-    return learn.bot_account_classifier(t.accounts, t.first_deliveries, t.repositories)
+    return learn.bot_account_classifier(t.accounts, t.first_deliveries, t.repositories, t.comments, t.account_reviews)
 
 
 def contribution_forecast(spark, root):

@@ -82,6 +82,20 @@ REPORT_PERIODS = _schema(
     ("end_at", TimestampType(), False),
 )
 
+COMMENTS = _schema(
+    ("comment_id", LongType(), False),
+    ("user_id", LongType(), False),
+    ("repo_id", LongType(), False),
+    ("posted_at", TimestampType(), False),
+    ("text", StringType(), True),
+)
+
+ACCOUNT_REVIEWS = _schema(
+    ("account_id", LongType(), False),
+    ("is_automated", BooleanType(), True),
+    ("reviewed_at", TimestampType(), False),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "accounts": ACCOUNTS,
     "repositories": REPOSITORIES,
@@ -89,6 +103,8 @@ SCHEMAS: dict[str, StructType] = {
     "api_responses": API_RESPONSES,
     "cohort_members": COHORT_MEMBERS,
     "report_periods": REPORT_PERIODS,
+    "comments": COMMENTS,
+    "account_reviews": ACCOUNT_REVIEWS,
 }
 
 

@@ -8,8 +8,11 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from cardlake.operators.learn import bot_account_classifier
 from cardlake.plans import queries
+from cardlake.sources.tables import Tables
 
 KINDS = ["COMMIT", "PULL_REQUEST", "ISSUE", "PULL_REQUEST_REVIEW", "REPOSITORY", "DISCUSSION"]
 
@@ -166,17 +169,25 @@ def test_sample_attempts_for_audit(spark, data_dir):
     assert {r.outcome for r in a} == outcomes
 
 
-def test_bot_classifier_scores_every_account(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
-    rows = queries.bot_account_classifier(spark, root).collect()
-    assert len({r.account_id for r in rows}) == len(rows) == len(pd.read_parquet(f"{root}/accounts.parquet"))
-    held = [r for r in rows if r.in_holdout and r.account_type in ("Bot", "User")]
-    majority = max(sum(r.account_type == "Bot" for r in held), sum(r.account_type == "User" for r in held)) / len(held)
-    # Bot accounts other than the CI bot behave like users in these tables, so the model
-    # is only required not to fall below the majority rule by much.
-    assert rows[0].holdout_accuracy >= majority - 0.05
-    assert 0.0 <= rows[0].holdout_auc <= 1.0
-    assert all(0.0 <= r.bot_score <= 1.0 for r in rows)
+def test_bot_classifier_tells_automated_accounts(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    scored = queries.bot_account_classifier(spark, root)
+    scores = {r.account_id: r.score for r in scored.collect()}
+    accounts, reviews = (pd.read_parquet(f"{root}/{t}.parquet") for t in ("accounts", "account_reviews"))
+    assert set(scores) == set(accounts.account_id) and all(0.0 <= s <= 1.0 for s in scores.values())
+    known = reviews[reviews.is_automated.notna() & reviews.account_id.isin(accounts.account_id)]
+    held = known[known.account_id % 4 == 0]
+    assert {r.account_id for r in scored.where("is_held_out").collect()} == set(held.account_id) and len(held) >= 200
+    bots, others = ([scores[i] for i in held.account_id[held.is_automated == kind]] for kind in (True, False))
+    right = sum((b > o) + (b == o) / 2 for b in bots for o in others)
+    assert right >= 0.85 * len(bots) * len(others)
+
+
+def test_bot_classifier_without_usable_reviews(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    for reviews, score in ((t.account_reviews.limit(0), 0.5), (t.account_reviews.withColumn("is_automated", F.lit(True)), 1.0)):
+        rows = bot_account_classifier(t.accounts, t.contribution_log, t.repositories, t.comments, reviews).collect()
+        assert len(rows) == t.accounts.count() and {r.score for r in rows} == {score}
 
 
 def test_forecast_and_clusters_are_well_formed(spark, data_dir):
