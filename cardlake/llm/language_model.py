@@ -34,7 +34,7 @@ from cardlake.llm.quality_rules import text_slices
 from cardlake.llm.tables import fresh_name, landed
 from cardlake.llm.words import mix, split_words
 
-CLASSES, GROUPS = 64, 32
+CLASSES, GROUPS = 56, 32
 CELLS = CLASSES * GROUPS
 # The group depends on the first feature only, the preceding word.
 GROUP_FEATURES = 1
