@@ -99,8 +99,7 @@ def test_compression_classifier_tells_held_out_texts():
     assert ((scores >= 0.5) == (np.arange(200) < 100)).mean() > 0.97
     assert model.score([None, "", " \n"]).tolist() == [0, 0, 0]
     assert model.score([good[0] * 200])[0] > 0.5
-    with pytest.raises(ValueError):
-        fit([("a", 1)])
+    assert fit([("a", 1)], 0.9).score(["any text", ""]).tolist() == pytest.approx([0.9, 0])
 
 
 def test_compression_classifier_over_tables(spark):
