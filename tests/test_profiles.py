@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlake.operators.cards import METRICS, activity_cards
-from cardlake.operators.contributions import counted_contributions, deliveries_by_month
+from cardlake.operators.contributions import counted_contributions, dealt_by_id, deliveries_by_month
 from cardlake.operators.profiles import card_percentiles, contribution_calendars, contribution_milestones, shares_below
 from cardlake.plans import jobs
 from cardlake.sources.tables import CONTRIBUTION_LOG, Tables, read_first_deliveries
@@ -77,6 +77,13 @@ def test_landed_first_deliveries_stand_for_the_log(spark, data_dir, tmp_path):
     assert_same_rows(rows_of_spark(again), rows_of_spark(landed))
 
 
+def test_a_long_log_is_dealt_to_more_tasks(spark):
+    log = spark.range(2000).select((F.col("id") % 1000).alias("contribution_id"))
+    dealt = dealt_by_id(log, task_rows=100).select("contribution_id", F.spark_partition_id().alias("task"))
+    assert dealt.rdd.getNumPartitions() == 20
+    assert dealt.distinct().count() == 1000
+
+
 def test_a_period_reads_only_its_months(spark, data_dir, tmp_path):
     log = Tables(spark, f"{data_dir}/sf0.01").contribution_log
     jobs.land_first_deliveries(log, str(tmp_path / "log"))
