@@ -24,8 +24,22 @@ SKETCH_RSD = 0.01
 EXACT_BELOW = 150
 
 
+# Rows of one group that go to a single task for its sketch.
+SKETCH_ROWS = 1_000_000
+
+
 def _hybrid_distinct(rows: DataFrame, group: str, value: str, out: str, extra_aggs=()) -> DataFrame:
-    est = rows.groupBy(group).agg(F.approx_count_distinct(value, SKETCH_RSD).alias("_est"), *extra_aggs)
+    """Per group, the distinct values: estimated, and exact when few.
+
+    A sketch takes kilobytes however few values it has seen, so only groups with enough rows
+    get one, and their rows are first dealt to tasks by group.  A task then holds the
+    sketches of its own groups, not those of all.
+    """
+    sizes = rows.groupBy(group).agg(F.count(value).alias("_n"), *extra_aggs)
+    large = sizes.filter(F.col("_n") >= EXACT_BELOW).select(group, F.ceil(F.col("_n") / SKETCH_ROWS).alias("_parts"))
+    dealt = rows.join(large, group).select(group, value, F.pmod(F.xxhash64(value), "_parts").alias("_part"))
+    sketched = dealt.repartition(group, "_part").groupBy(group).agg(F.approx_count_distinct(value, SKETCH_RSD).alias("_est"))
+    est = sizes.join(sketched, group, "left").withColumn("_est", F.coalesce("_est", F.lit(0))).drop("_n")
     small = est.filter(F.col("_est") < EXACT_BELOW).select(group)
     exact = (
         rows.join(small, group, "left_semi")

@@ -123,6 +123,12 @@ def test_approx_repo_contributors(spark, tables):
             assert abs(est - row.c) <= 0.05 * row.c
 
 
+def test_a_task_sketches_only_its_own_repositories(spark, tables):
+    plan = queries.approx_repo_contributors(spark, tables[0])._jdf.queryExecution().optimizedPlan().toString()
+    sketch = plan[plan.index("approx_count_distinct"):].splitlines()
+    assert any("RepartitionByExpression [repo_id" in line for line in sketch[1:4])
+
+
 def test_approx_contributed_to_and_daily_users(spark, tables):
     root, first, _, _ = tables
     start, end = pd.Timestamp("2025-01-01", tz="UTC"), pd.Timestamp("2026-01-01", tz="UTC")
