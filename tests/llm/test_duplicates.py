@@ -7,7 +7,7 @@ import pytest
 
 from cardlake.llm import vector_links
 from cardlake.llm.blocks import local_components
-from cardlake.llm.line_dedup import remove_repeated_lines
+from cardlake.llm.line_dedup import remove_repeated_lines, word_levels
 from cardlake.llm.shingle_join import SignatureTree, document_groups, keep_one_of_each_group
 from cardlake.llm.vector_links import link_vectors
 
@@ -179,6 +179,11 @@ def test_lines_equal_brute_force(spark):
     assert remove_repeated_lines(docs.limit(0))[0].count() == 0
 
 
+def test_words_are_counted_in_all_lines(spark):
+    texts = spark.range(64).selectExpr("xxhash64(id) as _line", "concat('word', id) as _text")
+    assert sum(level > 0 for level in word_levels(texts)) == 64
+
+
 def test_many_variants_of_a_line(spark):
     words = [f"w{k}" for k in range(60)]
     rows = [(i, " ".join(words[:i % 60] + [f"v{i}"] + words[i % 60 + 1:])) for i in range(300)] + [(999, "a line of its own")]
