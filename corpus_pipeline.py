@@ -24,7 +24,8 @@ from cardlake.llm.line_dedup import remove_repeated_lines
 from cardlake.llm.quality_rules import keep_good_documents
 from cardlake.llm.queries import BYTE_TOKENIZER, LANGUAGE_SHARES, tokenizer_path
 from cardlake.llm.shingle_join import keep_one_of_each_group
-from cardlake.llm.tables import fresh_name, landed, read_text_table
+from cardlake.llm.tables import fresh_name, read_text_table
+from cardlake.session import landed
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

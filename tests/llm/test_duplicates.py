@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from cardlake.llm import vector_links
+from cardlake.llm import shingle_join, vector_links
 from cardlake.llm.blocks import local_components
 from cardlake.llm.line_dedup import remove_repeated_lines, word_levels
 from cardlake.llm.shingle_join import SignatureTree, document_groups, keep_one_of_each_group
@@ -118,6 +118,26 @@ def test_one_of_repeated_rows_stays(spark):
     assert document_groups(docs.limit(0)).count() == 0
 
 
+def test_common_passages_bring_no_texts_together(spark, monkeypatch):
+    def passage(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    # Only the two texts of a pair share their first passage; all share the others in other
+    # choices, and a word of its own stands between a text's passages.
+    rng = np.random.default_rng(8)
+    texts = [f" text{i} ".join([passage(f"own{i // 2}x", 60), *(passage(f"common{j}x", 50) for j in rng.choice(12, 4, replace=False))]) for i in range(120)]
+    clusters = []
+
+    def block_pairs(rows, keys, *rest):
+        clusters.extend(r["count"] for r in rows.where("_query").groupBy(*keys).count().collect())
+        return dealt(rows, keys, *rest)
+
+    dealt = shingle_join.block_pairs
+    monkeypatch.setattr(shingle_join, "block_pairs", block_pairs)
+    document_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).count()
+    assert max(clusters) == 2
+
+
 def test_signature_trees_lose_no_pair():
     rng = np.random.default_rng(4)
     sets = [np.unique(rng.integers(0, 400, n)).astype(np.uint64) for n in rng.integers(1, 60, 150)]
