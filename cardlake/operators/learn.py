@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cardlake.functions.kinds import CANONICAL_KINDS
 from cardlake.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, utc_day
 from cardlake.operators.contributions import counted_contributions
+from cardlake.session import landed
 
 KIND_FEATURES = [f"share_{k.lower()}" for k in CANONICAL_KINDS] + ["share_other"]
 NUMERIC_FEATURES = [
@@ -149,6 +150,9 @@ def contribution_forecast(log: DataFrame, history_weeks: int = 12) -> DataFrame:
     labelled = feats.join(
         weeks.withColumnRenamed("week", "target_week"), ["user_id", "target_week"], "left"
     ).withColumn("label", F.coalesce(F.col("n"), F.lit(0)).cast("double"))
+    # Training, test and forecast all read these rows.
+    next_week = F.date_add(F.lit(last_week), 7)
+    labelled = landed(labelled.filter(F.col("target_week") <= next_week).drop("n"), "weekly_features")
     assembler = VectorAssembler(inputCols=["f1", "f4", "f12"], outputCol="features")
     cutoff = F.date_sub(F.lit(last_week), 21)
     history = labelled.filter(F.col("target_week") <= F.lit(last_week))
@@ -160,7 +164,6 @@ def contribution_forecast(log: DataFrame, history_weeks: int = 12) -> DataFrame:
         .agg(F.avg(F.abs(F.greatest(F.col("prediction"), F.lit(0.0)) - F.col("label"))).alias("m"))
         .first()["m"]
     )
-    next_week = F.date_add(F.lit(last_week), 7)
     upcoming = labelled.filter(F.col("target_week") == next_week)
     predicted = model.transform(assembler.transform(upcoming))
     return predicted.select(
