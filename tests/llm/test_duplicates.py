@@ -7,7 +7,7 @@ import pytest
 
 from cardlake.llm import shingle_join, vector_links
 from cardlake.llm.blocks import local_components
-from cardlake.llm.line_dedup import remove_repeated_lines, word_levels
+from cardlake.llm.line_dedup import TOKEN_PARTS, remove_repeated_lines, token_places, word_levels
 from cardlake.llm.shingle_join import SignatureTree, document_groups, keep_one_of_each_group
 from cardlake.llm.vector_links import link_vectors
 
@@ -235,3 +235,11 @@ def test_short_lines_and_lines_without_spaces(spark):
     rows = [(1, "Read more\n这是一行没有空格的文字\na\tb\tc\td\te"), (2, "Read  more\n这是一行没有空格的文字\na\tb\tc\td\te\tf\nRead less"), (3, "Read more")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert {r.doc_id: r.text for r in remove_repeated_lines(docs)[0].collect()} == {1: rows[0][1], 2: "Read less"} == brute_lines(rows)
+
+
+def test_first_tokens_are_dealt_to_parts(spark):
+    tokens = list(range(-20, 20))
+    lines = spark.createDataFrame([(1, 1, 0, 40, 0, tokens)], "_line long, _doc long, _at int, _n int, _bits long, _prefix array<int>")
+    parts = [[(r._place, r._token) for r in token_places(lines, part).collect()] for part in range(TOKEN_PARTS)]
+    assert max(map(len, parts)) < len(tokens)
+    assert sorted(sum(parts, [])) == list(enumerate(tokens))
