@@ -5,6 +5,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -119,3 +120,13 @@ def test_token_files_of_an_empty_table(spark):
     folder = job_folder(spark, "test_no_token_files")
     write_token_files(spark.createDataFrame([], "doc_id bigint, text string"), folder, path, 1)
     assert read_token_files(spark, folder).count() == 0
+
+
+def test_checked_ids_leave_in_slices(spark):
+    path, tokenizer = library("byte_bpe_50k.json")
+    texts = ["many words " * 250_000, None, "few words", "more words " * 250_000]
+    slices = list(BytePairTokenizer(spark, path)._checked.func(iter([pa.array(texts)])))
+    assert len(slices) > 1
+    rows = [row for piece in slices for row in piece.to_pylist()]
+    assert [row["exact"] for row in rows] == [True] * 4
+    assert [row["ids"] for row in rows[1:3]] == [[], tokenizer.encode("few words", add_special_tokens=False).ids]
