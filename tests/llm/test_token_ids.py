@@ -122,6 +122,17 @@ def test_token_files_of_an_empty_table(spark):
     assert read_token_files(spark, folder).count() == 0
 
 
+def test_each_distinct_word_is_encoded_once():
+    path, tokenizer = library("word_bpe_49k.json")
+    words = WordTokenizer(open(path, encoding="utf-8").read())
+    made, make = [], words.words.make
+    words.words.make = lambda word: made.append(word) or make(word)
+    text = "Plain words, PLAIN words. Don't! a1 x?! été, <| . plain words,"
+    for _ in range(2):
+        assert np.frombuffer(words.encode(text), dtype=words.kind).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sorted(made) == sorted(set(text.encode().split()))
+
+
 def test_checked_ids_leave_in_slices(spark):
     path, tokenizer = library("byte_bpe_50k.json")
     texts = ["many words " * 250_000, None, "few words", "more words " * 250_000]
