@@ -7,7 +7,7 @@ import pytest
 
 from cardlake.llm import shingle_join, vector_links
 from cardlake.llm.blocks import local_components
-from cardlake.llm.line_dedup import TOKEN_PARTS, remove_repeated_lines, token_places, word_levels
+from cardlake.llm.line_dedup import TOKEN_PARTS, WORD_GROUPS, earlier_pairs, line_prefixes, remove_repeated_lines, token_places, word_levels
 from cardlake.llm.shingle_join import SignatureTree, document_groups, keep_one_of_each_group
 from cardlake.llm.vector_links import link_vectors
 
@@ -243,3 +243,13 @@ def test_first_tokens_are_dealt_to_parts(spark):
     parts = [[(r._place, r._token) for r in token_places(lines, part).collect()] for part in range(TOKEN_PARTS)]
     assert max(map(len, parts)) < len(tokens)
     assert sorted(sum(parts, [])) == list(enumerate(tokens))
+
+
+def test_long_lines_with_few_common_words_are_not_compared(spark):
+    common = [f"common{k}" for k in range(10)]
+    rows = [(i, i, 0, " ".join(common + [f"own{i}x{k}" for k in range(140)])) for i in range(40)]
+    texts = spark.createDataFrame(rows, "_line long, _doc long, _at int, _text string")
+    lines = line_prefixes(texts, np.zeros(WORD_GROUPS, dtype=np.uint8), 80).cache()
+    tokens = [t for r in lines.collect() for t in r._prefix]
+    assert len(set(tokens)) < len(tokens)
+    assert sum(earlier_pairs(lines, lines, part, 80).count() for part in range(TOKEN_PARTS)) == 0
