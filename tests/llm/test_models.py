@@ -2,13 +2,15 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cardlake.llm.domain_mix import copies, mix_documents, mixing_rates, train_classifier
+from cardlake.llm.domain_mix import copies, features, mix_documents, mixing_rates, train_classifier
 from cardlake.llm.language_model import score_texts
 
 ENGLISH = "the house and garden were quiet that evening while they walked home with their friends".split()
@@ -78,3 +80,13 @@ def test_language_scores_without_training_texts(docs):
     scored, name = score_texts(docs, F.lit(False))
     assert {(r[name].n_known, r[name].train_tokens) for r in scored.collect()} == {(0, 0)}
     assert score_texts(docs.limit(0), F.lit(True))[0].count() == 0
+
+
+def test_features_are_held_once():
+    texts = pa.array(texts_of(np.random.default_rng(3), ENGLISH, 2000) + [None])
+    features(texts)
+    tracemalloc.start()
+    _, x = features(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * x.nbytes
